@@ -21,57 +21,59 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm_value(v, digits):
-    if v is None:
+def _norm_value(v):
+    if v is None or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return round(v, digits)
-    if isinstance(v, (np.floating,)):
-        return _norm_value(float(v), digits)
+    if isinstance(v, (np.floating, float)):
+        v = float(v)
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_datetime64().astype("datetime64[us]").astype(str)
+        return str(v.to_datetime64().astype("datetime64[us]"))
     if hasattr(v, "isoformat") and not isinstance(v, str):
-        ts = pd.Timestamp(v)
-        return _norm_value(ts, digits)
+        return _norm_value(pd.Timestamp(v))
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm_value(x, digits) for x in v)
-    if isinstance(v, float) and pd.isna(v):
-        return None
+        return tuple(_norm_value(x) for x in v)
     return v
 
 
-def normalized_rows(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        row = []
-        for v in rec:
-            if v is pd.NaT:
-                v = None
-            elif not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v) is True and not isinstance(v, float):
-                v = None
-            row.append(_norm_value(v, digits))
-        rows.append(tuple(row))
-    return sorted(rows, key=lambda r: tuple((x is None, repr(x)) for x in r))
+def _sort_key(row):
+    def one(x):
+        if isinstance(x, float) and not math.isinf(x):
+            return (False, f"{x:.3e}")
+        return (x is None, repr(x))
+
+    return tuple(one(x) for x in row)
+
+
+def normalized_rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm_value(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isinf(a) or math.isinf(b):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_frame(df) -> pd.DataFrame:
-    """Collect a Spark DataFrame with timestamps as UTC-naive values."""
+    """Collect a Spark DataFrame."""
     return df.toPandas()
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, digits: int = 6) -> None:
+def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-6) -> None:
     got = spark_frame(spark_df)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a = normalized_rows(got, digits)
-    b = normalized_rows(expected[list(got.columns)], digits)
+    a = normalized_rows(got)
+    b = normalized_rows(expected[list(got.columns)])
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel, abs_tol)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
