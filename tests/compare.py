@@ -42,9 +42,11 @@ def _norm_value(v):
 
 def _sort_key(row):
     def one(x):
-        if isinstance(x, float) and not math.isinf(x):
-            return (False, f"{x:.3e}")
-        return (x is None, repr(x))
+        if isinstance(x, float):
+            return (1, x, "")
+        if x is None:
+            return (2, 0.0, "")
+        return (0, 0.0, repr(x))
 
     return tuple(one(x) for x in row)
 
