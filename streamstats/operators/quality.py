@@ -26,15 +26,22 @@ PARTITION_KEY = ["topic", "kafka_partition"]
 def daily_reject_summary(messages: DataFrame) -> DataFrame:
     """Per UTC day of arrival: rows landed, distinct messages, valid and rejects.
 
-    One pass: rows collapse to one per record with its copy count (partial
-    aggregation first), then a small aggregation per day.
+    Rows collapse to one per record with its copy count after a shuffle on the
+    record id; each record's reason is evaluated once, then a small aggregation
+    per day counts them.
     """
-    per_record = messages.groupBy(*MESSAGE_ID).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("value").alias("value"),
-        F.any_value("append_ts").alias("append_ts"),
+    per_record = (
+        messages.select(*MESSAGE_ID, "value", "append_ts")
+        .repartition(*MESSAGE_ID)
+        .groupBy(*MESSAGE_ID)
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.any_value("value").alias("value"),
+            F.any_value("append_ts").alias("append_ts"),
+        )
+        .withColumn("reason", reject_reason("value"))
     )
-    reason = reject_reason("value")
+    reason = F.col("reason")
 
     def n_reason(code: str):
         return F.count_if(reason == F.lit(code))
@@ -61,7 +68,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     The predecessor test is an anti-join on the full record id, so the work
     spreads over all offsets instead of one task per topic partition.
     """
-    ids = messages.select(*MESSAGE_ID).distinct()
+    ids = messages.select(*MESSAGE_ID).repartition(*MESSAGE_ID).distinct()
     successors = ids.select(*PARTITION_KEY, (F.col("kafka_offset") + 1).alias("kafka_offset"))
     run_starts = (
         ids.join(successors, on=MESSAGE_ID, how="left_anti")
@@ -87,6 +94,7 @@ def record_delays(messages: DataFrame) -> DataFrame:
     """Distinct records with ``delay_s`` = append_ts - event_ts in seconds."""
     return (
         messages.select(*MESSAGE_ID, "event_ts", "append_ts")
+        .repartition(*MESSAGE_ID)
         .dropDuplicates(MESSAGE_ID)
         .withColumn("delay_s", seconds_between("append_ts", "event_ts"))
     )

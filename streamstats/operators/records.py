@@ -35,70 +35,81 @@ REJECT_REASONS = [NULL_VALUE, TOO_FEW_FIELDS, TOO_MANY_FIELDS, BAD_PRICE]
 N_FIELDS = 3
 
 
-def reject_reason(value: str | Column = "value") -> Column:
-    """First failing rule for a message value, or null when it decodes."""
-    v = F.col(value) if isinstance(value, str) else value
-    parts = split_record(v)
+def _reason(value: Column, parts: Column, price_text: Column) -> Column:
     n = F.size(parts)
-    price_text = trim_spaces(F.get(parts, 2))
     return (
-        F.when(v.isNull(), F.lit(NULL_VALUE))
+        F.when(value.isNull(), F.lit(NULL_VALUE))
         .when(n < N_FIELDS, F.lit(TOO_FEW_FIELDS))
         .when(n > N_FIELDS, F.lit(TOO_MANY_FIELDS))
         .when(~is_message_number(price_text), F.lit(BAD_PRICE))
     )
 
 
-def decode_columns(value: str | Column = "value") -> dict[str, Column]:
-    """Typed fields of a message value: listing_code, neighborhood, price, reason.
-
-    Fields 1 and 2 are kept verbatim (no trimming, case kept, empty allowed).
-    The typed fields are null when ``reason`` is set.
-    """
+def reject_reason(value: str | Column = "value") -> Column:
+    """First failing rule for a message value, or null when it decodes."""
     v = F.col(value) if isinstance(value, str) else value
     parts = split_record(v)
-    reason = reject_reason(v)
-    ok = reason.isNull()
-    return {
-        "listing_code": F.when(ok, F.get(parts, 0)),
-        "neighborhood": F.when(ok, F.get(parts, 1)),
-        "price": F.when(ok, trim_spaces(F.get(parts, 2)).try_cast("double")),
-        "reason": reason,
-    }
+    return _reason(v, parts, trim_spaces(F.get(parts, 2)))
 
 
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add listing_code, neighborhood, price and reason to every row."""
-    return messages.withColumns(decode_columns(value))
+    """Add listing_code, neighborhood, price and reason to every row.
+
+    Fields 1 and 2 are kept verbatim (no trimming, case kept, empty allowed).
+    The typed fields are null when ``reason`` is set. The split and the rules
+    are evaluated once per row, as columns, and the fields read from them.
+    """
+    staged = messages.withColumn("_parts", split_record(value))
+    staged = staged.withColumn("_price_text", trim_spaces(F.get(F.col("_parts"), 2)))
+    staged = staged.withColumn("reason", _reason(F.col(value), F.col("_parts"), F.col("_price_text")))
+    ok = F.col("reason").isNull()
+    return staged.withColumns(
+        {
+            "listing_code": F.when(ok, F.get(F.col("_parts"), 0)),
+            "neighborhood": F.when(ok, F.get(F.col("_parts"), 1)),
+            "price": F.when(ok, F.col("_price_text").try_cast("double")),
+        }
+    ).drop("_parts", "_price_text")
 
 
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per record id; copies are identical, so any one is kept."""
-    return df.dropDuplicates(key or MESSAGE_ID)
+    """One row per record id; copies are identical, so any one is kept.
+
+    Rows are hash-partitioned on the id first: copies are rare, so combining
+    them before the shuffle would save little, while de-duplicating after it
+    spreads the work over every partition. The id is uniform, so no partition
+    is hot however skewed the other columns are.
+    """
+    key = key or MESSAGE_ID
+    return df.repartition(*key).dropDuplicates(key)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that decode, with their typed fields and timestamps."""
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
-    cols = MESSAGE_ID + ["listing_code", "neighborhood", "price", "event_ts", "append_ts"]
-    return distinct_records(decoded.select(*cols))
+    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts"))
+    decoded = decode_messages(distinct).where(F.col("reason").isNull())
+    return decoded.select(*MESSAGE_ID, "listing_code", "neighborhood", "price", "event_ts", "append_ts")
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that fail decoding, with the first reason that applies."""
-    reason = reject_reason("value")
-    bad = messages.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return distinct_records(bad.select(*MESSAGE_ID, "value", "reason", "append_ts"))
+    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "append_ts"))
+    bad = distinct.withColumn("reason", reject_reason("value")).where(F.col("reason").isNotNull())
+    return bad.select(*MESSAGE_ID, "value", "reason", "append_ts")
 
 
 def redelivery_counts(messages: DataFrame) -> DataFrame:
     """One row per landed record with all its columns and ``copies``.
 
-    Partial aggregation runs before the shuffle, so copies landed in the same
-    input split collapse map-side.
+    Rows are hash-partitioned on the record id and counted there; the id is
+    uniform, so the work spreads evenly.
     """
     others = [c for c in messages.columns if c not in MESSAGE_ID]
-    return messages.groupBy(*MESSAGE_ID).agg(
-        *[F.any_value(c).alias(c) for c in others],
-        F.count(F.lit(1)).alias("copies"),
+    return (
+        messages.repartition(*MESSAGE_ID)
+        .groupBy(*MESSAGE_ID)
+        .agg(
+            *[F.any_value(c).alias(c) for c in others],
+            F.count(F.lit(1)).alias("copies"),
+        )
     )
