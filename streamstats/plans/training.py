@@ -58,6 +58,18 @@ WITH o AS (
 SELECT outcome, count(*) AS n_rows, count(DISTINCT neigh_id) AS n_neighborhoods FROM o GROUP BY outcome
 """
 
+TRAINING_QUARANTINE_SQL = f"""
+WITH o AS (
+  SELECT *, CASE
+      WHEN price IS NULL THEN 'price_null'
+      WHEN NOT coalesce({_NUMBER_OK.format(c='price')}, false) THEN 'price_bad'
+      WHEN rfd IS NULL THEN 'rfd_null'
+      WHEN NOT coalesce({_NUMBER_OK.format(c='rfd')}, false) THEN 'rfd_bad'
+      ELSE 'ok' END AS reason
+  FROM integrated_listings)
+SELECT * FROM o WHERE reason <> 'ok'
+"""
+
 DUPLICATE_ROWS_SQL = """
 SELECT *, count(*) AS occurrences FROM integrated_listings GROUP BY ALL HAVING count(*) > 1
 """

@@ -113,3 +113,7 @@ def test_batch_scores_follow_the_model(spark, medium_dir):
     assert nan_prices.where(~F.isnan("rfd_pred")).count() == 0
     summary = plan.hourly_prediction_summary(spark, medium_dir)
     assert summary.agg(F.sum("n_predictions")).first()[0] == n_valid
+
+
+def test_training_quarantine_matches_sql(spark, medium_dir):
+    assert_same_rows(plan.training_quarantine(spark, medium_dir), duckdb_frame(medium_dir, plan.TRAINING_QUARANTINE_SQL))
