@@ -102,39 +102,61 @@ def top_items(df: DataFrame, group: Cols, item: str, n: int) -> DataFrame:
 # --- bounded partial summaries -------------------------------------------
 
 
-def _prune_frame(pdf: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
-    """Misra–Gries prune of per-group counters held in a pandas frame."""
-    if pdf.empty:
-        return pdf
-    pdf = pdf.sort_values(keys + ["_cnt"], ascending=[True] * len(keys) + [False], kind="stable")
-    grouped = pdf.groupby(keys, dropna=False, sort=False)
-    rank = grouped.cumcount()
-    if not (rank >= k).any():
-        return pdf
-    cut = pdf["_cnt"].where(rank == k).groupby([pdf[c] for c in keys], dropna=False).transform("max")
-    pdf = pdf.assign(_cnt=pdf["_cnt"] - cut.fillna(0).astype("int64"))
-    return pdf[pdf["_cnt"] > 0]
-
-
 def _partial_summaries(group: list[str], item: str, k: int):
+    """Build the per-task summary function.
+
+    Everything it needs is defined inside it, so it is shipped to the Python
+    workers by value and runs without this package installed there.
+    """
     keys = group + [item]
 
+    def prune(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Misra–Gries prune: subtract each group's (k+1)-th count, keep the positive."""
+        if pdf.empty:
+            return pdf
+        pdf = pdf.sort_values(group + ["_cnt"], ascending=[True] * len(group) + [False], kind="stable")
+        rank = pdf.groupby(group, dropna=False, sort=False).cumcount()
+        if not (rank >= k).any():
+            return pdf
+        cut = pdf["_cnt"].where(rank == k).groupby([pdf[c] for c in group], dropna=False).transform("max")
+        pdf = pdf.assign(_cnt=pdf["_cnt"] - cut.fillna(0).astype("int64"))
+        return pdf[pdf["_cnt"] > 0]
+
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Batch counts are merged and pruned once they exceed a bound, not after
+        # every batch: each prune by cut c still removes at least (k+1)*c of
+        # mass, so the error bound holds however many counters it started from.
+        bound = max(50_000, 20 * k)
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
         summary = None
-        totals = None
+        sizes: list[pd.DataFrame] = []
+
+        def fold(summary, pending):
+            parts = pending if summary is None else [summary, *pending]
+            merged = pd.concat(parts, ignore_index=True)
+            merged = merged.groupby(keys, dropna=False, sort=False)["_cnt"].sum().reset_index()
+            return prune(merged)
+
         for batch in batches:
             if batch.empty:
                 continue
             counted = batch.groupby(keys, dropna=False, sort=False).size().rename("_cnt").reset_index()
-            sizes = batch.groupby(group, dropna=False, sort=False).size().rename("_cnt").reset_index()
-            merged = counted if summary is None else pd.concat([summary, counted], ignore_index=True)
-            merged = merged.groupby(keys, dropna=False, sort=False)["_cnt"].sum().reset_index()
-            summary = _prune_frame(merged, group, k)
-            both = sizes if totals is None else pd.concat([totals, sizes], ignore_index=True)
-            totals = both.groupby(group, dropna=False, sort=False)["_cnt"].sum().reset_index()
+            sizes.append(batch.groupby(group, dropna=False, sort=False).size().rename("_cnt").reset_index())
+            pending.append(counted)
+            pending_rows += len(counted)
+            if pending_rows > bound:
+                summary = fold(summary, pending)
+                pending, pending_rows = [], 0
+                both = pd.concat(sizes, ignore_index=True)
+                sizes = [both.groupby(group, dropna=False, sort=False)["_cnt"].sum().reset_index()]
+        if pending:
+            summary = fold(summary, pending)
         if summary is not None and not summary.empty:
             yield summary.assign(_is_total=False)
-        if totals is not None and not totals.empty:
+        if sizes:
+            both = pd.concat(sizes, ignore_index=True)
+            totals = both.groupby(group, dropna=False, sort=False)["_cnt"].sum().reset_index()
             yield totals.assign(**{item: None, "_is_total": True})[keys + ["_cnt", "_is_total"]]
 
     return build

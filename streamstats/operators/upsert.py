@@ -2,10 +2,11 @@
 
 The target is a folder of versions. Each merge reads the newest version, adds
 the day's counts to existing keys, inserts new keys, keeps absent keys, and
-writes the result as the next version together with the list of days merged
-so far. Merging a day that is already listed changes nothing, so a retried or
-repeated daily job cannot double-count. Old versions stay for audit; nothing
-is deleted or overwritten in place.
+writes the result as the next version, named by its sequence number and the day
+it merged. The days merged so far are therefore read from the version names:
+merging a day that is already listed changes nothing, so a retried or repeated
+daily job cannot double-count. Old versions stay for audit; nothing is deleted
+or overwritten in place, and a version counts only once its write committed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 
 def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[str]:
-    """Version folder names in order; a version is complete once its day list is committed."""
+    """Version folder names in order; a version is complete once its totals committed."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -30,8 +31,13 @@ def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -
     )
     if not complete_only:
         return names
-    done = jvm.org.apache.hadoop.fs.Path
-    return [n for n in names if fs.exists(done(f"{table_dir.rstrip('/')}/{n}/days/_SUCCESS"))]
+    path = jvm.org.apache.hadoop.fs.Path
+    return [n for n in names if fs.exists(path(f"{table_dir.rstrip('/')}/{n}/_SUCCESS"))]
+
+
+def merged_days(spark: SparkSession, table_dir: str) -> set[str]:
+    """Days already merged into the totals (ISO dates)."""
+    return {name.split("_", 1)[1] for name in _versions(spark, table_dir)}
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
@@ -40,20 +46,22 @@ def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
 
 
+def _empty_totals(spark: SparkSession, key_type: T.DataType) -> DataFrame:
+    schema = T.StructType(
+        [
+            T.StructField("key", key_type),
+            T.StructField("n_total", T.LongType()),
+            T.StructField("first_day", T.DateType()),
+            T.StructField("last_day", T.DateType()),
+        ]
+    )
+    return spark.createDataFrame([], schema)
+
+
 def read_totals(spark: SparkSession, table_dir: str, key_type: T.DataType = T.StringType()) -> DataFrame:
     """The newest totals: (key, n_total, first_day, last_day)."""
     path = latest_version(spark, table_dir)
-    if path is None:
-        schema = T.StructType(
-            [
-                T.StructField("key", key_type),
-                T.StructField("n_total", T.LongType()),
-                T.StructField("first_day", T.DateType()),
-                T.StructField("last_day", T.DateType()),
-            ]
-        )
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{path}/totals")
+    return _empty_totals(spark, key_type) if path is None else spark.read.parquet(path)
 
 
 def merge_day(
@@ -65,26 +73,19 @@ def merge_day(
     count: str = "n",
 ) -> bool:
     """Merge one day's (key, count) rows into the totals; False when already merged."""
-    current = latest_version(spark, table_dir)
-    if current is not None:
-        merged_days = spark.read.parquet(f"{current}/days")
-        if merged_days.where(F.col("day") == F.to_date(F.lit(day))).limit(1).count() > 0:
-            return False
-        totals = spark.read.parquet(f"{current}/totals")
-    else:
-        merged_days = spark.createDataFrame([], "day date")
-        totals = read_totals(spark, table_dir, day_counts.schema[key].dataType)
+    if day in merged_days(spark, table_dir):
+        return False
+    totals = read_totals(spark, table_dir, day_counts.schema[key].dataType)
     d = F.to_date(F.lit(day))
     incoming = day_counts.select(F.col(key).alias("key"), F.col(count).cast("long").alias("_n"))
     old: Column = F.coalesce(F.col("n_total"), F.lit(0))
+    seen = F.col("_n").isNotNull()
     new_totals = totals.join(incoming, "key", "full_outer").select(
         "key",
         (old + F.coalesce(F.col("_n"), F.lit(0))).alias("n_total"),
-        F.when(F.col("_n").isNotNull(), F.least(F.coalesce("first_day", d), d)).otherwise(F.col("first_day")).alias("first_day"),
-        F.when(F.col("_n").isNotNull(), F.greatest(F.coalesce("last_day", d), d)).otherwise(F.col("last_day")).alias("last_day"),
+        F.when(seen, F.least(F.coalesce("first_day", d), d)).otherwise(F.col("first_day")).alias("first_day"),
+        F.when(seen, F.greatest(F.coalesce("last_day", d), d)).otherwise(F.col("last_day")).alias("last_day"),
     )
     number = len(_versions(spark, table_dir, complete_only=False)) + 1
-    target = f"{table_dir.rstrip('/')}/v{number:08d}"
-    new_totals.write.parquet(f"{target}/totals")
-    merged_days.unionByName(spark.range(1).select(d.alias("day"))).write.parquet(f"{target}/days")
+    new_totals.write.parquet(f"{table_dir.rstrip('/')}/v{number:08d}_{day}")
     return True

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamstats.functions.time import bucket_start, utc_day
 from streamstats.operators import frequent, records
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
-from streamstats.sources.tables import read_messages, read_table
+from streamstats.sources.tables import read_messages, read_table, spread
 
 HEAVY_HITTER_COUNTERS = 2  # a window's candidates for at least half (k = 1/0.5)
 WINDOW_SECONDS = 20
@@ -289,7 +289,7 @@ def document_word_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").where(
         F.col("text").isNotNull() & F.col("lang").isNotNull()
     )
-    words = docs.select(
+    words = spread(docs.select("lang", "text")).select(
         "lang",
         F.explode(F.transform(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), F.lower)).alias("word"),
     )
