@@ -47,6 +47,31 @@ def rejected_samples(extract: DataFrame, price: str = "price", label: str = "rfd
     return out.where(F.col("reason") != OK)
 
 
+def write_typed(extract: DataFrame, out_dir: str, category: str = "neigh_id") -> None:
+    """Write samples and the quarantine in one pass, partitioned by ``typed``."""
+    outcome = training_outcome()
+    out = extract.withColumn("reason", F.when(outcome != OK, outcome)).withColumns(
+        {
+            "neigh": F.col(category),
+            "price_value": parse_finite_number("price"),
+            "rfd_value": parse_finite_number("rfd"),
+            "typed": F.col("reason").isNull(),
+        }
+    )
+    out.write.partitionBy("typed").parquet(out_dir)
+
+
+def read_typed(spark, out_dir: str) -> DataFrame:
+    """Samples (neigh, price, rfd) written by ``write_typed``."""
+    rows = spark.read.parquet(out_dir).where(F.col("typed").cast("boolean"))
+    return rows.select("neigh", F.col("price_value").alias("price"), F.col("rfd_value").alias("rfd"))
+
+
+def read_typed_quarantine(spark, out_dir: str, columns: list[str]) -> DataFrame:
+    """Rejected extract rows with their reason, written by ``write_typed``."""
+    return spark.read.parquet(out_dir).where(~F.col("typed").cast("boolean")).select(*columns, "reason")
+
+
 def outcome_summary(extract: DataFrame, category: str = "neigh_id") -> DataFrame:
     """Rows and distinct non-null categories per training outcome."""
     return (

@@ -98,6 +98,31 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
     return bad.select(*MESSAGE_ID, "value", "reason", "append_ts")
 
 
+DECODED_COLUMNS = MESSAGE_ID + ["listing_code", "neighborhood", "price", "event_ts", "append_ts"]
+REJECT_COLUMNS = MESSAGE_ID + ["value", "reason", "append_ts"]
+
+
+def write_decoded(messages: DataFrame, out_dir: str) -> None:
+    """Decode every distinct message once and write it, split by outcome.
+
+    One pass writes a table partitioned by ``valid``: ``valid=true`` holds the
+    typed records, ``valid=false`` the quarantine with its reasons.
+    """
+    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts"))
+    decoded = decode_messages(distinct).withColumn("valid", F.col("reason").isNull())
+    decoded.select(*DECODED_COLUMNS, "value", "reason", "valid").write.partitionBy("valid").parquet(out_dir)
+
+
+def read_decoded(spark, out_dir: str) -> DataFrame:
+    """Typed records written by ``write_decoded``."""
+    return spark.read.parquet(out_dir).where(F.col("valid").cast("boolean")).select(*DECODED_COLUMNS)
+
+
+def read_quarantine(spark, out_dir: str) -> DataFrame:
+    """Quarantined messages written by ``write_decoded``."""
+    return spark.read.parquet(out_dir).where(~F.col("valid").cast("boolean")).select(*REJECT_COLUMNS)
+
+
 def redelivery_counts(messages: DataFrame) -> DataFrame:
     """One row per landed record with all its columns and ``copies``.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from streamstats.operators import quality, records
 from streamstats.sources.tables import read_messages, read_neighborhoods
+from streamstats.sources.workspace import run_folder
 
 # Decoding, stated once for the SQL below: distinct messages with their fields
 # and the first reject reason (null when the message decodes).
@@ -100,14 +101,22 @@ WHERE neighborhood NOT IN (SELECT neigh_id FROM neighborhoods)
 """
 
 
-def decode_listing_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid offers as typed records, one per distinct message."""
-    return records.valid_messages(read_messages(spark, folder))
+def decode_listing_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Valid offers as typed records, one per distinct message.
 
+    The job writes the typed records and the quarantine of messages that do not
+    decode in one pass, then returns the typed records.
+    """
+    out = out_dir or run_folder(spark, "decoded-messages")
+    records.write_decoded(read_messages(spark, folder), out)
+    return records.read_decoded(spark, out)
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct messages that do not decode, with the reason."""
-    return records.rejected_messages(read_messages(spark, folder))
+
+def quarantine_bad_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct messages that do not decode, with the reason, from the written quarantine."""
+    out = out_dir or run_folder(spark, "decoded-messages")
+    records.write_decoded(read_messages(spark, folder), out)
+    return records.read_quarantine(spark, out)
 
 
 def message_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,9 +124,11 @@ def message_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_reject_summary(read_messages(spark, folder))
 
 
-def dedupe_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed record with the number of copies landed."""
-    return records.redelivery_counts(read_messages(spark, folder))
+def dedupe_redelivered_messages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One row per landed record with the number of copies landed, written to a table."""
+    out = out_dir or run_folder(spark, "deduplicated-messages")
+    records.redelivery_counts(read_messages(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def offset_gap_audit(spark: SparkSession, folder: str) -> DataFrame:

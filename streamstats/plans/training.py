@@ -16,6 +16,7 @@ from streamstats.operators import features, records, regression
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import (
     MESSAGE_ID,
+    TRAINING_COLUMNS,
     read_messages,
     read_neighborhoods,
     read_training_extract,
@@ -160,14 +161,23 @@ def _materialized(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def type_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed (neigh, price, rfd) samples; rows whose numbers do not parse are set aside."""
-    return _typed(spark, folder)
+def type_training_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed (neigh, price, rfd) samples; rows whose numbers do not parse are set aside.
+
+    One pass writes a table partitioned by outcome: the samples under
+    ``typed=true`` and the quarantine, with every column and its reason, under
+    ``typed=false``; the samples are returned.
+    """
+    out = out_dir or run_folder(spark, "training-samples")
+    features.write_typed(read_training_extract(spark, folder), out)
+    return features.read_typed(spark, out)
 
 
-def training_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Training rows that are not samples, with the reason."""
-    return features.rejected_samples(read_training_extract(spark, folder))
+def training_quarantine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Training rows that are not samples, with every column and the reason."""
+    out = out_dir or run_folder(spark, "training-samples")
+    features.write_typed(read_training_extract(spark, folder), out)
+    return features.read_typed_quarantine(spark, out, TRAINING_COLUMNS)
 
 
 def training_reject_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,8 +214,7 @@ def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return regression.coefficient_table(spark, model, "neigh")
 
 
-def _split(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
-    typed = _typed(spark, folder)
+def _split(spark: SparkSession, typed: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return _materialized(spark, features.assign_holdout(typed, HOLDOUT_SHARE, seed))
 
 
@@ -214,42 +223,44 @@ def split_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.assign_holdout(_typed(spark, folder), HOLDOUT_SHARE, SPLIT_SEED)
 
 
-def _fit_on_training_share(spark: SparkSession, folder: str) -> tuple[DataFrame, PipelineModel]:
-    split = _split(spark, folder)
+def _fit_on_training_share(spark: SparkSession, typed: DataFrame) -> tuple[DataFrame, PipelineModel]:
+    split = _split(spark, typed)
     model = regression.ridge_pipeline().fit(split.where(~F.col("holdout")))
     return split, model
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the training share and predict every hold-out sample."""
-    split, model = _fit_on_training_share(spark, folder)
+    split, model = _fit_on_training_share(spark, _typed(spark, folder))
     return model.transform(split.where(F.col("holdout"))).select("neigh", "price", "rfd", "prediction")
 
 
 def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out size and RMSE of the model fitted on the training share."""
-    split, model = _fit_on_training_share(spark, folder)
+    split, model = _fit_on_training_share(spark, _typed(spark, folder))
     return regression.rmse(model.transform(split.where(F.col("holdout"))))
 
 
 def rmse_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error per neighborhood (null its own group)."""
-    split, model = _fit_on_training_share(spark, folder)
+    split, model = _fit_on_training_share(spark, _typed(spark, folder))
     return regression.error_by_group(model.transform(split.where(F.col("holdout"))), "neigh")
 
 
 def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Type, split 70/30, fit on the training share, publish the model, report.
+    """Type (quarantining rows that do not parse), split 70/30, fit on the
+    training share, publish the model, report.
 
     Returns one row (n_typed, n_rejected, n_train, n_test, rmse). Five hold-out
     predictions are shown on the console as a preview.
     """
-    extract = read_training_extract(spark, folder)
-    split, model = _fit_on_training_share(spark, folder)
+    samples_dir = run_folder(spark, "training-samples")
+    features.write_typed(read_training_extract(spark, folder), samples_dir)
+    split, model = _fit_on_training_share(spark, features.read_typed(spark, samples_dir))
     regression.publish_model(model, model_dir or run_folder(spark, "rfd-model"))
     predictions = model.transform(split.where(F.col("holdout")))
     predictions.select("neigh", "price", "prediction").show(5)
-    n_rows = extract.select(F.count(F.lit(1))).scalar()
+    n_rejected = features.read_typed_quarantine(spark, samples_dir, []).select(F.count(F.lit(1))).scalar()
     error = regression.rmse(predictions).select("rmse").scalar()
     return split.agg(
         F.count(F.lit(1)).alias("n_typed"),
@@ -257,7 +268,7 @@ def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = No
         F.count_if(F.col("holdout")).alias("n_test"),
     ).select(
         "n_typed",
-        (n_rows - F.col("n_typed")).alias("n_rejected"),
+        n_rejected.alias("n_rejected"),
         "n_train",
         "n_test",
         error.alias("rmse"),
