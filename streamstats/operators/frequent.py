@@ -213,6 +213,3 @@ def merged_summary_lists(
     )
 
 
-def window_column(ts: str | Column, duration: str, slide: str | None = None) -> Column:
-    """Epoch-aligned tumbling (or sliding) window struct on ``ts``."""
-    return F.window(ts, duration, slide) if slide else F.window(ts, duration)
