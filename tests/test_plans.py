@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from streamstats.operators import records
 from streamstats.plans import decay, frequent, messages, training
 from streamstats.streaming.sources import kafka_options
 
@@ -39,7 +40,8 @@ def test_no_row_at_a_time_python(spark, small_dir, job):
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
-    plan = _plan(messages.decode_listing_messages(spark, small_dir))
+    msgs = spark.read.parquet(f"{small_dir}/listing_messages.parquet")
+    plan = _plan(records.valid_messages(msgs))
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string," in plan
     assert "msg_key" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
