@@ -72,6 +72,17 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     ).drop("_parts", "_price_text")
 
 
+def fail_on_invalid(decoded: DataFrame) -> DataFrame:
+    """Strict mode: stop the job at the first message that does not decode.
+
+    The default is to quarantine instead; this is for callers that prefer a
+    failed job to a partial result.
+    """
+    bad = F.col("reason").isNotNull()
+    error = F.raise_error(F.concat(F.lit("undecodable message ("), F.col("reason"), F.lit("): "), F.coalesce(F.col("value"), F.lit("null"))))
+    return decoded.where(F.when(bad, error).otherwise(F.lit(True)))
+
+
 def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """One row per record id; copies are identical, so any one is kept.
 

@@ -21,6 +21,7 @@ from streamstats.sources.tables import (
     read_neighborhoods,
     read_training_extract,
 )
+from streamstats.sources.console import show_preview
 from streamstats.sources.workspace import checkpoint_root, run_folder
 
 SPLIT_SEED = 42
@@ -259,7 +260,7 @@ def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = No
     split, model = _fit_on_training_share(spark, features.read_typed(spark, samples_dir))
     regression.publish_model(model, model_dir or run_folder(spark, "rfd-model"))
     predictions = model.transform(split.where(F.col("holdout")))
-    predictions.select("neigh", "price", "prediction").show(5)
+    show_preview(predictions.select("neigh", "price", "prediction"), 5)
     n_rejected = features.read_typed_quarantine(spark, samples_dir, []).select(F.count(F.lit(1))).scalar()
     error = regression.rmse(predictions).select("rmse").scalar()
     return split.agg(

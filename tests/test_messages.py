@@ -83,3 +83,22 @@ def test_copies_sum_to_rows(spark, medium_dir):
     msgs = spark.read.parquet(f"{medium_dir}/listing_messages.parquet")
     total = records.redelivery_counts(msgs).agg(F.sum("copies")).first()[0]
     assert total == msgs.count()
+
+
+def test_strict_mode_stops_on_bad_record(spark):
+    from pyspark.errors import PySparkException
+
+    # Made-up values: one good, one with too many fields.
+    df = records.decode_messages(spark.createDataFrame([("1,A,1",), ("1,A,2,x",)], "value string"))
+    with pytest.raises(PySparkException) as err:
+        records.fail_on_invalid(df).collect()
+    assert "too_many_fields" in str(err.value)
+    ok = records.decode_messages(spark.createDataFrame([("1,A,1",)], "value string"))
+    assert records.fail_on_invalid(ok).count() == 1
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    from streamstats.sources.console import preview
+
+    df = spark.range(1000).withColumnRenamed("id", "x")
+    assert [r.x for r in preview(df, 5, ["x"]).collect()] == [0, 1, 2, 3, 4]
