@@ -18,7 +18,7 @@ from streamstats.operators.records import (
     TOO_MANY_FIELDS,
     reject_reason,
 )
-from streamstats.sources.tables import MESSAGE_ID
+from streamstats.sources.tables import MESSAGE_ID, has_parallel_scan
 
 PARTITION_KEY = ["topic", "kafka_partition"]
 
@@ -26,20 +26,26 @@ PARTITION_KEY = ["topic", "kafka_partition"]
 def daily_reject_summary(messages: DataFrame) -> DataFrame:
     """Per UTC day of arrival: rows landed, distinct messages, valid and rejects.
 
-    Rows collapse to one per record with its copy count after a shuffle on the
-    record id; each record's reason is evaluated once, then a small aggregation
-    per day counts them.
+    Each row's reason is evaluated once; rows then collapse to one per record
+    with its copy count, and a small aggregation per day counts them.
     """
+    # The reason is derived from the row, so on an input with enough splits it
+    # is computed in the scan and the message value never travels; otherwise
+    # rows are shuffled on the id first so the rules run on every core.
+    raw = messages.select(*MESSAGE_ID, "value", "append_ts")
+    in_scan = has_parallel_scan(raw)
+    if not in_scan:
+        raw = raw.repartition(*MESSAGE_ID)
+    per_row = raw.select(*MESSAGE_ID, "append_ts", reject_reason("value").alias("reason"))
+    if in_scan:
+        per_row = per_row.repartition(*MESSAGE_ID)
     per_record = (
-        messages.select(*MESSAGE_ID, "value", "append_ts")
-        .repartition(*MESSAGE_ID)
-        .groupBy(*MESSAGE_ID)
+        per_row.groupBy(*MESSAGE_ID)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.any_value("value").alias("value"),
+            F.any_value("reason").alias("reason"),
             F.any_value("append_ts").alias("append_ts"),
         )
-        .withColumn("reason", reject_reason("value"))
     )
     reason = F.col("reason")
 

@@ -23,7 +23,7 @@ from streamstats.functions.parsing import (
     split_record,
     trim_spaces,
 )
-from streamstats.sources.tables import MESSAGE_ID
+from streamstats.sources.tables import MESSAGE_ID, has_parallel_scan
 
 # Reject reasons, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -34,6 +34,9 @@ REJECT_REASONS = [NULL_VALUE, TOO_FEW_FIELDS, TOO_MANY_FIELDS, BAD_PRICE]
 
 N_FIELDS = 3
 
+DECODED_COLUMNS = MESSAGE_ID + ["listing_code", "neighborhood", "price", "event_ts", "append_ts"]
+REJECT_COLUMNS = MESSAGE_ID + ["value", "reason", "append_ts"]
+
 
 def _reason(value: Column, parts: Column, price_text: Column) -> Column:
     n = F.size(parts)
@@ -95,22 +98,31 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     return df.repartition(*key).dropDuplicates(key)
 
 
+def _decoded_distinct(messages: DataFrame, columns: list[str], keep) -> DataFrame:
+    """Decode, keep the rows ``keep`` selects, and de-duplicate by record id.
+
+    On an input with enough splits, decoding runs in the scan, before the id
+    shuffle: rejected rows (including multi-kilobyte junk values) and fields no
+    job uses never travel. An input in fewer splits than cores is shuffled on
+    the id first, so decoding runs on every core instead of a few scan tasks.
+    Copies are identical rows and decode identically, so both orders agree.
+    """
+    raw = messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts")
+    if has_parallel_scan(raw):
+        decoded = decode_messages(raw)
+        return distinct_records(decoded.where(keep).select(*columns))
+    decoded = decode_messages(distinct_records(raw))
+    return decoded.where(keep).select(*columns)
+
+
 def valid_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that decode, with their typed fields and timestamps."""
-    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts"))
-    decoded = decode_messages(distinct).where(F.col("reason").isNull())
-    return decoded.select(*MESSAGE_ID, "listing_code", "neighborhood", "price", "event_ts", "append_ts")
+    return _decoded_distinct(messages, DECODED_COLUMNS, F.col("reason").isNull())
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Distinct messages that fail decoding, with the first reason that applies."""
-    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "append_ts"))
-    bad = distinct.withColumn("reason", reject_reason("value")).where(F.col("reason").isNotNull())
-    return bad.select(*MESSAGE_ID, "value", "reason", "append_ts")
-
-
-DECODED_COLUMNS = MESSAGE_ID + ["listing_code", "neighborhood", "price", "event_ts", "append_ts"]
-REJECT_COLUMNS = MESSAGE_ID + ["value", "reason", "append_ts"]
+    return _decoded_distinct(messages, REJECT_COLUMNS, F.col("reason").isNotNull())
 
 
 def write_decoded(messages: DataFrame, out_dir: str) -> None:
@@ -119,9 +131,9 @@ def write_decoded(messages: DataFrame, out_dir: str) -> None:
     One pass writes a table partitioned by ``valid``: ``valid=true`` holds the
     typed records, ``valid=false`` the quarantine with its reasons.
     """
-    distinct = distinct_records(messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts"))
-    decoded = decode_messages(distinct).withColumn("valid", F.col("reason").isNull())
-    decoded.select(*DECODED_COLUMNS, "value", "reason", "valid").write.partitionBy("valid").parquet(out_dir)
+    columns = DECODED_COLUMNS + ["value", "reason"]
+    distinct = _decoded_distinct(messages, columns, F.lit(True))
+    distinct.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(out_dir)
 
 
 def read_decoded(spark, out_dir: str) -> DataFrame:
