@@ -72,7 +72,7 @@ def test_running_scores_equal_the_recurrence(spark):
 
 
 def test_small_case_with_idle_key(spark):
-    # Batches as (second, key, value); B is idle in batches 2 and 4.
+    # Made-up records as (second, key, value); B is idle in batches 2 and 4.
     rows = [(100, "A", 10.0), (101, "A", 20.0), (101, "B", 100.0), (102, "A", 30.0),
             (106, "A", 10.0), (107, "B", 50.0), (140, "A", 1.0)]
     df = spark.createDataFrame(rows, "sec long, key string, v double")

@@ -50,7 +50,8 @@ def test_number_rules(spark):
     assert [(r.price, r.rfd) for r in typed] == [(1250.0, 112.4), (1.25, 90.0)]
 
 
-def _fixture_frames(spark):
+def _small_training_frames(spark):
+    # Made-up samples: four neighborhoods, and hold-out rows with an unseen and a null one.
     train = spark.createDataFrame(
         [("A", 100.0, 80.0), ("A", 200.0, 90.0), ("A", 300.0, 103.0), ("B", 150.0, 120.0),
          ("B", 250.0, 128.0), ("C", 400.0, 60.0), ("C", 500.0, 72.0), ("D", 350.0, 150.0)],
@@ -65,7 +66,7 @@ def _fixture_frames(spark):
 
 
 def test_small_model_matches_hand_computed_values(spark, scratch_dir):
-    train, test = _fixture_frames(spark)
+    train, test = _small_training_frames(spark)
     model = regression.ridge_pipeline().fit(train)
     coef = {r.neigh: r for r in regression.coefficient_table(spark, model).collect()}
     assert list(coef) == ["A", "B", "C", "D"]
