@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from streamstats.functions.time import bucket_start, utc_day, utc_hour
 from streamstats.operators import decay, records
+from streamstats.operators.joins import broadcast_if_small
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import read_messages, read_table
 
@@ -110,6 +111,16 @@ SELECT {_bucket_sql('append_ts', 3600)} AS hour_start, neighborhood, count(*) AS
 FROM valid WHERE NOT isnan(price) GROUP BY 1, 2
 """
 
+DISTRICT_DAILY_PRICES_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT CAST(timezone('UTC', v.append_ts) AS DATE) AS day, r.district_id, r.district_name,
+       count(*) AS n_records, count(DISTINCT v.neighborhood) AS n_neighborhoods,
+       avg(v.price) AS mean_price, min(v.price) AS min_price, max(v.price) AS max_price
+FROM valid v JOIN neighborhoods r ON v.neighborhood = r.neigh_id
+WHERE NOT isnan(v.price)
+GROUP BY 1, 2, 3
+"""
+
 USER_DAILY_DECAYED_SQL = """
 WITH b AS (SELECT user_id, date_trunc('day', ts) AS bucket, avg(value) AS m FROM events
            WHERE user_id IS NOT NULL AND ts IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
@@ -201,6 +212,35 @@ def hourly_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def district_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day and district: offers with a registry code, and their price level.
+
+    Offers are reduced to one row per (day, neighborhood) before the registry
+    join, so the join handles a small table; the registry is broadcast only
+    after a bounded row count.
+    """
+    valid = _valid(spark, folder).where(~F.isnan("price"))
+    per_code = valid.groupBy(utc_day("append_ts").alias("day"), "neighborhood").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("total"),
+        F.min("price").alias("lo"),
+        F.max("price").alias("hi"),
+    )
+    registry = broadcast_if_small(
+        read_table(spark, folder, "neighborhoods").select(
+            F.col("neigh_id").alias("neighborhood"), "district_id", "district_name"
+        )
+    )
+    joined = per_code.join(registry, "neighborhood")
+    return joined.groupBy("day", "district_id", "district_name").agg(
+        F.sum("n").alias("n_records"),
+        F.count(F.lit(1)).alias("n_neighborhoods"),
+        (F.sum("total") / F.sum("n")).alias("mean_price"),
+        F.min("lo").alias("min_price"),
+        F.max("hi").alias("max_price"),
+    )
+
+
 def user_daily_decayed_value(spark: SparkSession, folder: str) -> DataFrame:
     """Decayed activity score per user of the event log over daily buckets."""
     events = read_table(spark, folder, "events").where(

@@ -22,6 +22,7 @@ ORACLES = [
     (plan.top_decayed_neighborhoods, plan.TOP_DECAYED_SQL),
     (plan.hourly_price_stats, plan.HOURLY_PRICE_STATS_SQL),
     (plan.user_daily_decayed_value, plan.USER_DAILY_DECAYED_SQL),
+    (plan.district_daily_prices, plan.DISTRICT_DAILY_PRICES_SQL),
 ]
 
 
