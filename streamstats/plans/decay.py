@@ -246,7 +246,7 @@ def user_daily_decayed_value(spark: SparkSession, folder: str) -> DataFrame:
     events = read_table(spark, folder, "events").where(
         F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("value").isNotNull()
     )
-    means = decay.bucket_means(events, "user_id", F.date_trunc("day", "ts"), "value")
+    means = decay.bucket_means(events, "user_id", F.to_date("ts"), "value")
     return decay.final_scores(means, "user_id").select(
         "user_id", "score", F.col("n").alias("n_days")
     )

@@ -266,7 +266,10 @@ def hourly_event_type_heavy_hitters(spark: SparkSession, folder: str) -> DataFra
     events = read_table(spark, folder, "events").where(
         F.col("ts").isNotNull() & F.col("event_type").isNotNull()
     )
-    src = events.select(F.date_trunc("hour", "ts").alias("window_start"), F.col("event_type").alias("item"))
+    # The log's timestamps carry no zone; the hour is built from their wall-clock
+    # fields, so it stays zone-less whatever the session time zone.
+    hour = F.make_timestamp_ntz(F.year("ts"), F.month("ts"), F.dayofmonth("ts"), F.hour("ts"), F.lit(0), F.lit(0))
+    src = events.select(hour.alias("window_start"), F.col("event_type").alias("item"))
     return frequent.frequent_items(src, ["window_start"], "item", HEAVY_HITTER_COUNTERS)
 
 
