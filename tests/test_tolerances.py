@@ -76,3 +76,27 @@ def test_backfill_scores_close_to_full_fit(spark, full_fit):
     far = both.where(F.abs(F.col("rfd_pred") - F.col("prediction")) > 0.05 * F.abs(F.col("prediction")))
     assert inside.count() > 0
     assert far.count() == 0
+
+
+def test_hourly_prediction_summary_close_to_full_fit(spark, full_fit):
+    from streamstats.functions.time import utc_hour
+    from streamstats.operators.records import valid_messages
+
+    folder, model, _, _, _ = full_fit
+    got = {r.hour_start: r for r in training.hourly_prediction_summary(spark, folder).collect()}
+    valid = valid_messages(spark.read.parquet(f"{folder}/listing_messages.parquet"))
+    full = model.transform(valid.withColumn("neigh", F.col("neighborhood")))
+    ok = ~F.isnan("prediction")
+    expected = full.groupBy(utc_hour("append_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.when(ok, F.col("prediction"))).alias("mean"),
+        F.min(F.when(ok, F.col("prediction"))).alias("lo"),
+        F.max(F.when(ok, F.col("prediction"))).alias("hi"),
+    ).collect()
+    assert len(got) == len(expected)
+    for e in expected:
+        g = got[e.hour_start]
+        assert g.n_predictions == e.n
+        for a, b in [(g.mean_rfd_pred, e.mean), (g.min_rfd_pred, e.lo), (g.max_rfd_pred, e.hi)]:
+            if b is not None:
+                assert abs(a - b) <= 0.1 * abs(b)
