@@ -128,3 +128,21 @@ def test_sharded_heavy_hitters_bound(spark, medium_dir):
         if n > totals[h] / 3:
             row = next(x for x in rows if x.window_start == h)
             assert item in row["items"]
+
+
+def test_document_word_summaries_keep_the_bound(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").where(
+        F.col("text").isNotNull() & F.col("lang").isNotNull()
+    )
+    words = docs.select(
+        "lang",
+        F.explode(F.transform(F.regexp_extract_all("text", F.lit(plan.WORD_PATTERN), 0), F.lower)).alias("word"),
+    )
+    exact = {(r.lang, r.word): r.n for r in frequent.count_items(words, ["lang"], "word").collect()}
+    totals = {r.lang: r.t for r in words.groupBy("lang").agg(F.count("*").alias("t")).collect()}
+    rows = plan.document_word_heavy_hitters(spark, medium_dir).collect()
+    per_lang = {}
+    for r in rows:
+        per_lang[r.lang] = per_lang.get(r.lang, 0) + 1
+    assert all(n <= 1000 for n in per_lang.values())
+    _check_bound(rows, exact, totals, 1000, "lang", "word", "n_words")
