@@ -212,6 +212,30 @@ def hourly_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def weekly_rent_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Per neighborhood and UTC week (from Monday) of arrival: rent quartiles of valid offers.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, so a busy
+    neighborhood never gathers its prices in one task; rank error is at most
+    1/accuracy.
+    """
+    valid = _valid(spark, folder).where(~F.isnan("price"))
+    day = utc_day("append_ts")
+    monday = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
+    out = valid.groupBy(monday.alias("week_start"), "neighborhood").agg(
+        F.count(F.lit(1)).alias("n_records"), q.alias("q")
+    )
+    return out.select(
+        "week_start",
+        "neighborhood",
+        "n_records",
+        F.col("q")[0].alias("p25_price"),
+        F.col("q")[1].alias("p50_price"),
+        F.col("q")[2].alias("p75_price"),
+    )
+
+
 def district_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day and district: offers with a registry code, and their price level.
 

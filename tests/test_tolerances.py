@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,3 +101,28 @@ def test_hourly_prediction_summary_close_to_full_fit(spark, full_fit):
         for a, b in [(g.mean_rfd_pred, e.mean), (g.min_rfd_pred, e.lo), (g.max_rfd_pred, e.hi)]:
             if b is not None:
                 assert abs(a - b) <= 0.1 * abs(b)
+
+
+def test_weekly_rent_quantiles_within_rank_error(spark, medium_dir):
+    from streamstats.operators.records import valid_messages
+    from streamstats.plans import decay
+
+    got = {(r.week_start, r.neighborhood): r for r in decay.weekly_rent_quantiles(spark, medium_dir).collect()}
+    valid = valid_messages(spark.read.parquet(f"{medium_dir}/listing_messages.parquet")).where(~F.isnan("price"))
+    rows = valid.select(utc_day("append_ts").alias("day"), "neighborhood", "price").collect()
+    groups = {}
+    for r in rows:
+        monday = r.day - dt.timedelta(days=r.day.weekday())
+        groups.setdefault((monday, r.neighborhood), []).append(r.price)
+    assert set(got) == set(groups)
+    for key, prices in groups.items():
+        prices.sort()
+        g = got[key]
+        assert g.n_records == len(prices)
+        for q, v in [(0.25, g.p25_price), (0.5, g.p50_price), (0.75, g.p75_price)]:
+            assert prices[0] <= v <= prices[-1]
+            if len(prices) >= 100:
+                # With tied prices, some rank held by v must lie within q +/- 0.01.
+                below = bisect.bisect_left(prices, v) / len(prices)
+                upto = bisect.bisect_right(prices, v) / len(prices)
+                assert below <= q + 0.01 and upto >= q - 0.01, (key, q, below, upto)
