@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.llm import bpe, exact_dedup, html_text, language, packing, quality, simhash, token_counts, topk
+from streamstats.llm import bpe, exact_dedup, html_text, language, packing, quality, repeats, simhash, token_counts, topk
 from streamstats.sources.tables import read_table
 from streamstats.sources.workspace import run_folder
 
@@ -72,3 +72,16 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.round_trip(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without the 100-byte strings that occur earlier."""
+    docs = repeats.with_spans(read_table(spark, folder, "documents").select("doc_id", "text"), width=100)
+    removed = F.aggregate("_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return docs.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        F.coalesce(removed, F.lit(0)).cast("bigint").alias("n_removed"),
+        F.coalesce(F.array_size("_spans"), F.lit(0)).cast("bigint").alias("n_spans"),
+        F.sha2(repeats.kept_bytes(F.col("text"), F.col("_spans")), 256).alias("kept_sha256"),
+    )
