@@ -44,6 +44,7 @@ from streamstats.llm.suffix_array import joined, permuted_common_prefixes, suffi
 ANCHOR = 40
 SLICE = 1 << 19  # bytes whose windows are hashed at a time; positions take 20 bits
 PLACE = np.uint64((1 << 20) - 1)
+BYTES_PER_PART = 16 << 20  # texts whose runs a task holds at a time
 BYTES_PER_SHARD = 16 << 20
 OPEN_BYTES_PER_SHARD = 1 << 20
 SAMPLED_DOCUMENTS = 4000
@@ -167,8 +168,11 @@ SPANS = "doc bigint, first bigint, last bigint, anchor bigint, is_open boolean"
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple[int, bytes]]]:
+    """(id, text) of each batch in parts of bounded size."""
     for batch in batches:
-        yield ((doc, bytes(text)) for doc, text in zip(batch["doc"], batch["text"]))
+        part = np.cumsum(batch["text"].map(len).to_numpy(np.int64)) // BYTES_PER_PART
+        for _, docs in batch.groupby(part, sort=False):
+            yield ((doc, bytes(text)) for doc, text in zip(docs["doc"], docs["text"]))
 
 
 def crowded_anchors(rows: DataFrame, n_docs: int, width: int) -> np.ndarray:
@@ -256,10 +260,13 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for doc, text, runs in zip(batch["doc"], batch["text"], batch["runs"]):
-                text = unpack(bytes(text))
-                found = pd.DataFrame([(r["first"], r["last"], r["anchor"]) for r in runs], columns=["first", "last", "anchor"])
-                yield found.assign(doc=doc, text=[text[a : b + width] for a, b in zip(found["first"], found.pop("last"))])
+            found = []
+            for doc, packed, runs in zip(batch["doc"], batch["text"], batch["runs"]):
+                text = unpack(bytes(packed))
+                for run in runs:
+                    first = run["first"]
+                    found.append((first, run["anchor"], doc, text[first : run["last"] + width]))
+            yield pd.DataFrame(found, columns=["first", "anchor", "doc", "text"])
 
     def sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
         docs, firsts = shard["doc"].to_numpy(np.int64), shard["first"].to_numpy(np.int64)
