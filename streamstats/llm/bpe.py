@@ -22,7 +22,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,8 @@ LATIN = re.compile("[!-~\xa1-\u024f]+")
 # that one is not printable, as the next free one from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = dict(zip(sorted(set(range(256)) - PRINTABLE), range(256, 512)))
-MAX_PIECES = 1_000_000  # different pieces remembered between batches of a task
+LETTERS_AT_ONCE = 8_000_000
+MAX_PIECES = 500_000  # different pieces remembered between batches of a task
 
 
 class PairIndexEncoder:
@@ -176,8 +177,14 @@ class PairIndexEncoder:
         self.ends = np.r_[self.ends, self.ends[-1] + kept[np.r_[0, ends][np.cumsum(sizes)]]]
         self.ids = np.r_[self.ids, merged[merged >= 0].astype(np.uint32)]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of every text; pieces are learned for ``LETTERS_AT_ONCE`` of text at a time."""
+        part = np.cumsum([0, *map(len, texts)])[:-1] // LETTERS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+        for start, end in pairwise(cuts):
+            yield from self._encode(texts[start:end])
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.codes) > MAX_PIECES:
             self._forget()
         known, code = len(self.codes), self.codes.__getitem__
@@ -215,15 +222,12 @@ def round_trip(
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = PairIndexEncoder(definition)
         for batch in batches:
-            ids = encoder.encode(batch["text"].tolist())
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": [len(x) for x in ids],
-                    "ids_sha256": [hashlib.sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids],
-                    "decoded_sha256": [hashlib.sha256(encoder.decode(x).encode()).hexdigest() for x in ids],
-                }
-            )
+            rows = [
+                (len(ids), hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
+                for ids in encoder.encode(batch["text"].tolist())
+            ]
+            found = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield found.assign(doc_id=batch["doc_id"].to_numpy())
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = dict(rows.dtypes)["doc_id"]
