@@ -56,7 +56,8 @@ RUN = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("first", "<i
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    with np.errstate(over="ignore"):
+        x = (x ^ x >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ x >> np.uint64(29)
 
 
@@ -145,6 +146,16 @@ def _settled(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], runs[later]
 
 
+def _united(runs: np.ndarray) -> np.ndarray:
+    """Runs that go, with neighbouring ones of a document as one."""
+    runs = runs[np.lexsort((runs["first"], runs["doc"]))]
+    new = np.r_[True, (runs["doc"][1:] != runs["doc"][:-1]) | (runs["first"][1:] > runs["last"][:-1] + 1)][: len(runs)]
+    united = runs[new]
+    if len(runs):
+        united["last"] = np.maximum.reduceat(runs["last"], np.flatnonzero(new))
+    return united
+
+
 def _packed(runs: np.ndarray) -> bytes:
     """Runs in document order, as hashes and compressed differences of places."""
     places = np.stack([np.diff(runs["doc"], prepend=0), np.diff(runs["first"], prepend=0), runs["last"] - runs["first"]])
@@ -227,6 +238,8 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
     def filed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in _texts(batches):
             runs, gone = _settled(anchored_runs(texts, width, crowded))
+            gone = _united(gone)
+            gone["anchor"] = _mixed(gone["doc"].astype(np.uint64))  # needed no more; deals them out by document
             for kind, part in (("filed", runs), ("gone", gone)):
                 shard = (part["anchor"] % np.uint64(shards)).astype(np.int64)
                 part = part[np.lexsort((part["first"], part["doc"], shard))]
@@ -242,7 +255,7 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         runs, gone = _settled(np.concatenate(parts["filed"]))
         same = runs["anchor"][1:] == runs["anchor"][:-1]
         is_open = np.r_[False, same] | np.r_[same, False] if len(runs) else np.zeros(0, bool)
-        return pd.concat([_spans(np.concatenate([gone, *parts["gone"]]), False), _spans(runs[is_open], True)])
+        return pd.concat([_spans(_united(np.concatenate([gone, *parts["gone"]])), False), _spans(runs[is_open], True)])
 
     spans = staged(
         rows.mapInPandas(filed, "shard bigint, kind string, n bigint, data binary").groupBy("shard").applyInPandas(settle, SPANS),
