@@ -18,74 +18,114 @@ kinds every document is kept with quality one. Extra columns pass through.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.llm.staging import staged
 
-WORD_BUCKETS = 1 << 15
+WORDS = re.compile(r"[^\W\d_]+")
+MAX_WORDS = 400  # words the classifier weighs
+LEAST_SURPRISE = 3.5  # standard deviations between a word's documents and chance
+SURFACE_MEASURES = 7
 EVIDENCE_LIMIT = 30.0  # keeps exp() finite
 MAX_STRENGTH = 1e6  # groups that do not differ at all
 
-# Shares of capitals, marks and digits, mean word length and the share of different words.
-SURFACE_SQL = """
-SELECT *, array_size(_words) AS _n,
-  length(regexp_replace(_text, '[^\\\\p{Lu}]', '')) / greatest(length(_text), 1) AS _capitals,
-  length(regexp_replace(_text, '[\\\\p{L}\\\\p{N}\\\\s]', '')) / greatest(length(_text), 1) AS _marks,
-  least(length(_text) / greatest(array_size(_words), 1), 20) / 20 AS _word_length,
-  array_size(array_distinct(_words)) / greatest(array_size(_words), 1) AS _different,
-  array_size(array_distinct(_words)) / sqrt(greatest(array_size(_words), 1)) / 20 AS _richness
-FROM __THIS__
-"""
+
+def surface(text: str, words: list[str], different: int) -> list[float]:
+    """Shares of capitals, marks and different words, lengths, and a constant."""
+    n = max(len(words), 1)
+    letters = sum(map(len, words))
+    marks = (sum(map(len, text.split())) - letters) / max(len(text), 1)
+    return [1.0, sum(map(str.isupper, words)) / n, marks, different / n, log(n), different / n * log(n), letters / n / 10]
 
 
 @dataclass(frozen=True)
 class TextEvidence:
-    """A fitted text classifier and the log-odds of its training labels."""
+    """Weights of words and surface measures, and the log-odds of the training labels."""
 
-    model: PipelineModel
+    words: dict[str, int]
+    weights: np.ndarray
     prior_odds: float
 
-
-def _fit_rows(docs: DataFrame, labels: DataFrame, max_fit_rows: int, id_col: str) -> DataFrame:
-    """Texts with their labels for at most ``max_fit_rows`` ids, picked by a hash of the id."""
-    picked = labels.dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(max_fit_rows)
-    return docs.join(F.broadcast(picked), id_col)
+    def measures(self, text: str) -> np.ndarray:
+        found = WORDS.findall(text)
+        different = set(map(str.lower, found))
+        row = np.zeros(SURFACE_MEASURES + len(self.words))
+        row[:SURFACE_MEASURES] = surface(text, found, len(different))
+        row[[self.words[word] for word in different & self.words.keys()]] = 1
+        return row
+
+    def log_odds(self, text: str) -> float:
+        """Log-odds that the text itself adds to the prior; none without text."""
+        odds = float(self.measures(text) @ self.weights) - self.prior_odds if text.strip() else 0.0
+        return min(EVIDENCE_LIMIT, max(-EVIDENCE_LIMIT, odds))
+
+
+def telling_words(rows: DataFrame, n: int, good: int) -> list[str]:
+    """Words whose documents are good or bad far more often than chance."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            documents, of_good = Counter(), Counter()
+            for text, is_good in zip(batch["text"], batch["good"]):
+                words = set(WORDS.findall(text.lower()))
+                documents.update(words)
+                if is_good:
+                    of_good.update(words)
+            yield pd.DataFrame([(w, k, of_good[w]) for w, k in documents.items()], columns=["word", "n", "good"])
+
+    share = good / n
+    counts = rows.mapInPandas(counted, "word string, n bigint, good bigint").groupBy("word").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
+    surprise = F.abs(F.col("good") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    found = counts.filter("n >= 4").withColumn("surprise", surprise).filter(F.col("surprise") >= LEAST_SURPRISE)
+    return [row["word"] for row in found.orderBy(F.desc("surprise"), "word").limit(MAX_WORDS).collect()]
+
+
+def logistic_weights(x: np.ndarray, y: np.ndarray, penalty: float = 0.5) -> np.ndarray:
+    """Ridge-penalised logistic regression by Newton steps."""
+    weights = np.zeros(x.shape[1])
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ weights, -EVIDENCE_LIMIT, EVIDENCE_LIMIT)))
+        curve = (x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(weights))
+        step = np.linalg.solve(curve, x.T @ (y - p) - penalty * weights)
+        weights += step / max(1.0, np.abs(step).max() / 4)
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
 
 
 def fit_evidence(
-    docs: DataFrame, labels: DataFrame, max_fit_rows: int = 20_000, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, max_fit_rows: int = 10_000, id_col: str = "doc_id", text_col: str = "text"
 ) -> TextEvidence | None:
     """Fit the text classifier; ``labels`` has the id and a boolean ``good``.
 
-    None if the labelled texts are not of both kinds.
+    At most ``max_fit_rows`` labelled documents are used, picked by a hash of
+    the id. None if they are not of both kinds.
     """
-    rows = _fit_rows(docs.select(id_col, F.col(text_col).alias("_text")), labels.filter("good is not null"), max_fit_rows, id_col)
-    rows = staged(rows.filter("_text is not null").select("_text", F.col("good").cast("double").alias("_good")), "quality-fit")
-    n, good = rows.agg(F.count("*"), F.coalesce(F.sum("_good"), F.lit(0.0))).first()
+    picked = labels.filter("good is not null").dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(max_fit_rows)
+    rows = docs.select(id_col, F.col(text_col).alias("text")).filter("text is not null").join(F.broadcast(picked), id_col)
+    rows = staged(rows.select("text", "good"), "quality-fit")
+    n, good = rows.agg(F.count("*"), F.count_if("good")).first()
     if not 0 < good < n:
         return None
-    surface = ["_capitals", "_marks", "_word_length", "_different", "_richness"]
-    stages = [
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[\p{L}\p{N}]+", gaps=False),
-        SQLTransformer(statement=SURFACE_SQL),
-        HashingTF(inputCol="_words", outputCol="_grams", numFeatures=WORD_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["_grams", *surface], outputCol="_features"),
-        LogisticRegression(featuresCol="_features", labelCol="_good", regParam=0.002, elasticNetParam=0.5, maxIter=60),
-    ]
-    return TextEvidence(Pipeline(stages=stages).fit(rows), _log_odds(good / n))
+    words = {word: SURFACE_MEASURES + i for i, word in enumerate(telling_words(rows, n, good))}
+    unfitted = TextEvidence(words, np.empty(0), log(good / (n - good)))
 
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"x": [unfitted.measures(t).astype(np.float32) for t in batch["text"]], "good": batch["good"]})
 
-def _log_odds(p: float) -> float:
-    from math import log
-
-    return log(p / (1 - p))
+    table = rows.mapInPandas(measured, "x array<float>, good boolean").toPandas()
+    weights = logistic_weights(np.stack(table["x"]).astype(float), table["good"].to_numpy(float))
+    return TextEvidence(words, weights, unfitted.prior_odds)
 
 
 def _shrunk(total: Column, n: Column, prior: Column, strength: float) -> Column:
@@ -112,7 +152,7 @@ def score_quality(
     labels: DataFrame,
     host: Column,
     section: Column,
-    max_fit_rows: int = 20_000,
+    max_fit_rows: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -128,12 +168,14 @@ def score_quality(
     if fitted is None:
         sure = F.lit(1.0)
         return rows.select("doc_id", F.lit(0.0).alias("evidence"), sure.alias("site_quality"), sure.alias("quality"), F.lit(True).alias("kept"))
-    odds = vector_to_array("rawPrediction")[1] - F.lit(fitted.prior_odds)
-    evidence = F.when(F.col("_text") == "", 0.0).otherwise(F.greatest(F.lit(-EVIDENCE_LIMIT), F.least(F.lit(EVIDENCE_LIMIT), odds)))
+
+    def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(evidence=[fitted.log_odds(t) for t in batch.pop("_text")])
+
+    kinds = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name != "_text")
     scored = staged(
-        fitted.model.transform(rows)
-        .select("doc_id", "host", "section", evidence.alias("evidence"))
-        .withColumn("p", 1 / (1 + F.exp(-F.col("evidence") - fitted.prior_odds))),
+        rows.mapInPandas(weighed, f"{kinds}, evidence double").withColumn("p", 1 / (1 + F.exp(-F.col("evidence") - fitted.prior_odds))),
         "quality-evidence",
     )
     sections = staged(scored.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum("p").alias("total")), "quality-sections")
