@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # A plain decimal or exponent number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent. '1250', '1250.5', '1.25e3',
 # '.5' and '-3' match; '1.250,00', '€1160', '1d' and '0x10' do not.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The two IEEE special values a message price may carry, in any letter case.
-SPECIAL_PATTERN = r"(?i)^[+-]?(nan|infinity)$"
+SPECIAL_PATTERN = r"(?i)^[+-]?(nan|infinity)\z"
 
 # Trailing delimiters the producer may append; removed before splitting.
 TRAILING_COMMAS = r",+$"
@@ -47,7 +47,9 @@ def parse_message_number(text: str | Column) -> Column:
     NaN and Infinity are accepted, as the stream's producer may send them.
     """
     t = trim_spaces(text)
-    return F.when(is_message_number(t), t.try_cast("double"))
+    sign = F.when(t.startswith("-"), -1.0).otherwise(1.0)
+    special = F.when(t.rlike("(?i)nan"), F.lit(float("nan"))).otherwise(sign * F.lit(float("inf")))
+    return F.when(t.rlike(SPECIAL_PATTERN), special).when(is_decimal(t), t.try_cast("double"))
 
 
 def parse_finite_number(text: str | Column) -> Column:

@@ -119,7 +119,10 @@ def scaler_stats(samples: DataFrame, number: str = "price") -> DataFrame:
 def assign_holdout(samples: DataFrame, share: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``holdout``: each row independently with probability ``share``.
 
-    ``rand(seed)`` is seeded per input partition, so the same input read the
-    same way gives the same assignment, also when a lost task is recomputed.
+    The draw is a hash of the seed, the row and its number among equal rows, so
+    a seed gives the same assignment however the input is stored and read, and
+    equal rows are still assigned independently.
     """
-    return samples.withColumn("holdout", F.rand(seed) < F.lit(share))
+    same = Window.partitionBy(*samples.columns).orderBy(F.lit(0))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *samples.columns, F.row_number().over(same)), F.lit(1 << 31)) / (1 << 31)
+    return samples.withColumn("holdout", draw < F.lit(share))

@@ -163,15 +163,19 @@ def _partial_summaries(group: list[str], item: str, k: int):
 
 
 def _merged_summary(df: DataFrame, group: list[str], item: str, k: int):
-    src = df.select(*group, item)
+    # Times pass through pandas as microseconds: as timestamps they would be
+    # local times, and hours around a clock change would merge.
+    times = [c for c in group if isinstance(df.schema[c].dataType, T.TimestampType)]
+    src = df.select(*group, item).withColumns({c: F.unix_micros(c) for c in times})
     schema = T.StructType(
-        list(src.schema.fields)
+        [T.StructField(f.name, f.dataType) for f in src.schema.fields]
         + [
             T.StructField("_cnt", T.LongType()),
             T.StructField("_is_total", T.BooleanType()),
         ]
     )
     partial = src.mapInPandas(_partial_summaries(group, item, k), schema)
+    partial = partial.withColumns({c: F.timestamp_micros(c) for c in times})
     # One aggregation adds counters and record counts alike; both branches below
     # read the same exchange, so the partial summaries are built once.
     merged = partial.groupBy(*group, item, "_is_total").agg(F.sum("_cnt").alias("_cnt"))

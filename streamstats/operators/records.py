@@ -95,7 +95,7 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     is hot however skewed the other columns are.
     """
     key = key or MESSAGE_ID
-    return df.repartition(*key).dropDuplicates(key)
+    return df.repartition(*key).distinct()
 
 
 def _decoded_distinct(messages: DataFrame, columns: list[str], keep) -> DataFrame:
