@@ -18,7 +18,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 SPECIAL_PATTERN = r"(?i)^[+-]?(nan|infinity)\z"
 
 # Trailing delimiters the producer may append; removed before splitting.
-TRAILING_COMMAS = r",+$"
+TRAILING_COMMAS = r",+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -32,21 +32,17 @@ def training_outcome(price: str = "price", label: str = "rfd") -> Column:
     )
 
 
-def typed_samples(extract: DataFrame, category: str = "neigh_id", price: str = "price", label: str = "rfd") -> DataFrame:
-    """Samples (neigh, price, rfd) from rows whose numbers parse; copies kept."""
+def typed_samples(
+    extract: DataFrame, *keep: str, category: str = "neigh_id", price: str = "price", label: str = "rfd"
+) -> DataFrame:
+    """Samples (neigh, price, rfd, kept columns) from rows whose numbers parse; copies kept."""
     p = parse_finite_number(price)
     y = parse_finite_number(label)
     return extract.where(p.isNotNull() & y.isNotNull()).select(
-        F.col(category).alias("neigh"), p.alias("price"), y.alias("rfd")
+        F.col(category).alias("neigh"), p.alias("price"), y.alias("rfd"), *keep
     )
 
 
-def rejected_samples(extract: DataFrame, price: str = "price", label: str = "rfd") -> DataFrame:
-    """Rows that do not become samples, with the reason (the quarantine)."""
-    out = extract.withColumn("reason", training_outcome(price, label))
-    return out.where(F.col("reason") != OK)
-
-
 def write_typed(extract: DataFrame, out_dir: str, category: str = "neigh_id") -> None:
     """Write samples and the quarantine in one pass, partitioned by ``typed``."""
     outcome = training_outcome()
@@ -116,6 +112,21 @@ def scaler_stats(samples: DataFrame, number: str = "price") -> DataFrame:
     )
 
 
+def feature_rows(samples: DataFrame, category: str = "neigh", number: str = "price") -> DataFrame:
+    """Add ``features``: the standardized number, then one indicator per category in index order."""
+    index = category_index(samples, category).select(F.col(category).alias("_category"), "idx")
+    stats = scaler_stats(samples, number)
+    scaled = (F.col(number) - stats.select("mean_price").scalar()) / stats.select("std_price").scalar()
+    size = index.select(F.count(F.lit(1)).cast("int")).scalar()
+    indicators = F.transform(F.array_repeat(F.lit(0.0), F.col("_size")), lambda zero, i: F.when(i == F.col("idx"), 1.0).otherwise(zero))
+    return (
+        samples.join(index, F.col(category) == F.col("_category"), "left")
+        .withColumn("_size", size)
+        .withColumn("features", F.concat(F.array(scaled), indicators))
+        .drop("_category", "idx", "_size")
+    )
+
+
 def assign_holdout(samples: DataFrame, share: float = 0.3, seed: int = 42) -> DataFrame:
     """Add ``holdout``: each row independently with probability ``share``.
 

@@ -7,7 +7,6 @@ published model to valid offer messages.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -204,15 +203,12 @@ def price_scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rows (scaled price, one indicator per neighborhood) of all typed samples."""
     typed = _materialized(spark, _typed(spark, folder))
-    model = regression.feature_pipeline().fit(typed)
-    return regression.feature_arrays(model, typed).select("neigh", "price", "rfd", "features")
+    return features.feature_rows(typed)
 
 
 def ridge_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Intercept, price slope and neighborhood effects fitted on all typed samples."""
-    typed = _materialized(spark, _typed(spark, folder))
-    model = regression.ridge_pipeline().fit(typed)
-    return regression.coefficient_table(spark, model, "neigh")
+    return regression.fit_ridge(_typed(spark, folder)).coefficients
 
 
 def _split(spark: SparkSession, typed: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
@@ -224,28 +220,28 @@ def split_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     return features.assign_holdout(_typed(spark, folder), HOLDOUT_SHARE, SPLIT_SEED)
 
 
-def _fit_on_training_share(spark: SparkSession, typed: DataFrame) -> tuple[DataFrame, PipelineModel]:
+def _fit_on_training_share(spark: SparkSession, typed: DataFrame) -> tuple[DataFrame, regression.RidgeModel]:
     split = _split(spark, typed)
-    model = regression.ridge_pipeline().fit(split.where(~F.col("holdout")))
+    model = regression.fit_ridge(split.where(~F.col("holdout")))
     return split, model
 
 
 def holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the training share and predict every hold-out sample."""
     split, model = _fit_on_training_share(spark, _typed(spark, folder))
-    return model.transform(split.where(F.col("holdout"))).select("neigh", "price", "rfd", "prediction")
+    return model.predict(split.where(F.col("holdout"))).select("neigh", "price", "rfd", "prediction")
 
 
 def holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out size and RMSE of the model fitted on the training share."""
     split, model = _fit_on_training_share(spark, _typed(spark, folder))
-    return regression.rmse(model.transform(split.where(F.col("holdout"))))
+    return regression.rmse(model.predict(split.where(F.col("holdout"))))
 
 
 def rmse_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error per neighborhood (null its own group)."""
     split, model = _fit_on_training_share(spark, _typed(spark, folder))
-    return regression.error_by_group(model.transform(split.where(F.col("holdout"))), "neigh")
+    return regression.error_by_group(model.predict(split.where(F.col("holdout"))), "neigh")
 
 
 def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
@@ -259,7 +255,7 @@ def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = No
     features.write_typed(read_training_extract(spark, folder), samples_dir)
     split, model = _fit_on_training_share(spark, features.read_typed(spark, samples_dir))
     regression.publish_model(model, model_dir or run_folder(spark, "rfd-model"))
-    predictions = model.transform(split.where(F.col("holdout")))
+    predictions = model.predict(split.where(F.col("holdout")))
     show_preview(predictions.select("neigh", "price", "prediction"), 5)
     n_rejected = features.read_typed_quarantine(spark, samples_dir, []).select(F.count(F.lit(1))).scalar()
     error = regression.rmse(predictions).select("rmse").scalar()
@@ -276,13 +272,13 @@ def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = No
     )
 
 
-def score_valid_messages(model: PipelineModel, valid: DataFrame) -> DataFrame:
+def score_valid_messages(model: regression.RidgeModel, valid: DataFrame) -> DataFrame:
     """Predictions for decoded messages: ids, neighborhood, price, rfd_pred, append_ts."""
-    scored = model.transform(valid.withColumn("neigh", F.col("neighborhood")))
+    scored = model.predict(valid, "neighborhood")
     return scored.select(*MESSAGE_ID, "neighborhood", "price", F.col("prediction").alias("rfd_pred"), "append_ts")
 
 
-def _published_model(spark: SparkSession, folder: str, model_dir: str | None) -> PipelineModel:
+def _published_model(spark: SparkSession, folder: str, model_dir: str | None) -> regression.RidgeModel:
     if model_dir is None:
         model_dir = run_folder(spark, "rfd-model")
         train_rfd_model(spark, folder, model_dir)

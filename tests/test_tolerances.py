@@ -39,7 +39,7 @@ def test_delay_quantiles_within_rank_error(spark, medium_dir):
 def full_fit(spark, data_root):
     folder = f"{data_root}/sf0.1"
     typed = training.type_training_rows(spark, folder)
-    model = regression.ridge_pipeline().fit(typed)
+    model = regression.fit_ridge(typed)
     counts = {r.neigh: r.n for r in typed.groupBy("neigh").agg(F.count("*").alias("n")).collect()}
     lo, hi = typed.agg(F.min("price"), F.max("price")).first()
     return folder, model, counts, lo, hi
@@ -50,7 +50,7 @@ def test_holdout_predictions_close_to_full_fit(spark, full_fit):
     held = training.holdout_predictions(spark, folder)
     n_typed = sum(counts.values())
     assert abs(held.count() / n_typed - 0.3) <= 0.02
-    both = model.transform(held.withColumnRenamed("prediction", "holdout_prediction"))
+    both = model.predict(held.withColumnRenamed("prediction", "holdout_prediction"))
     big = [k for k, n in counts.items() if k is not None and n >= 100]
     far = both.where(F.col("neigh").isin(big)).where(
         F.abs(F.col("holdout_prediction") - F.col("prediction")) > 0.05 * F.abs(F.col("prediction"))
@@ -62,7 +62,7 @@ def test_rmse_by_neighborhood_close_to_in_sample(spark, full_fit):
     folder, model, _, _, _ = full_fit
     per_group = {r.neigh: r for r in training.rmse_by_neighborhood(spark, folder).collect()}
     typed = training.type_training_rows(spark, folder)
-    in_sample = {r.neigh: r for r in regression.error_by_group(model.transform(typed), "neigh").collect()}
+    in_sample = {r.neigh: r for r in regression.error_by_group(model.predict(typed), "neigh").collect()}
     for neigh, row in per_group.items():
         if row.n_test >= 1000:
             assert abs(row.rmse - in_sample[neigh].rmse) <= 0.2 * in_sample[neigh].rmse
@@ -73,7 +73,7 @@ def test_backfill_scores_close_to_full_fit(spark, full_fit):
     scored = training.score_messages_batch(spark, folder)
     big = [k for k, n in counts.items() if k is not None and n >= 100]
     inside = scored.where(F.col("neighborhood").isin(big) & F.col("price").between(lo, hi))
-    both = model.transform(inside.withColumn("neigh", F.col("neighborhood")))
+    both = model.predict(inside.withColumn("neigh", F.col("neighborhood")))
     far = both.where(F.abs(F.col("rfd_pred") - F.col("prediction")) > 0.05 * F.abs(F.col("prediction")))
     assert inside.count() > 0
     assert far.count() == 0
@@ -86,7 +86,7 @@ def test_hourly_prediction_summary_close_to_full_fit(spark, full_fit):
     folder, model, _, _, _ = full_fit
     got = {r.hour_start: r for r in training.hourly_prediction_summary(spark, folder).collect()}
     valid = valid_messages(spark.read.parquet(f"{folder}/listing_messages.parquet"))
-    full = model.transform(valid.withColumn("neigh", F.col("neighborhood")))
+    full = model.predict(valid.withColumn("neigh", F.col("neighborhood")))
     ok = ~F.isnan("prediction")
     expected = full.groupBy(utc_hour("append_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n"),

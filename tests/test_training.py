@@ -67,22 +67,22 @@ def _small_training_frames(spark):
 
 def test_small_model_matches_hand_computed_values(spark, scratch_dir):
     train, test = _small_training_frames(spark)
-    model = regression.ridge_pipeline().fit(train)
-    coef = {r.neigh: r for r in regression.coefficient_table(spark, model).collect()}
-    assert list(coef) == ["A", "B", "C", "D"]
-    lr = model.stages[-1]
-    got = [float(x) for x in lr.coefficients.toArray()]
+    model = regression.fit_ridge(train)
+    coef = {r.neigh: r.effect for r in model.coefficients.collect()}
+    assert sorted(coef) == ["A", "B", "C", "D"]
+    scale = features.scaler_stats(train).first()
+    got = [model.slope * scale.std_price, *(coef[k] for k in "ABCD")]
     assert got == pytest.approx([14.248682, -1.659030, 31.255590, -53.213669, 41.197485], abs=1e-5)
-    assert lr.intercept == pytest.approx(101.336970, abs=1e-5)
-    preds = [r.prediction for r in model.transform(test).collect()]
+    assert model.intercept + model.slope * scale.mean_price == pytest.approx(101.336970, abs=1e-5)
+    preds = [r.prediction for r in model.predict(test).collect()]
     assert preds == pytest.approx([96.341662, 149.874268, 98.000692, 98.000692], abs=1e-5)
-    assert regression.rmse(model.transform(test)).first().rmse == pytest.approx(1.624720, abs=1e-5)
+    assert regression.rmse(model.predict(test)).first().rmse == pytest.approx(1.624720, abs=1e-5)
     # A published and reloaded model predicts as before.
     regression.publish_model(model, scratch_dir + "/models")
     again = regression.load_latest_model(spark, scratch_dir + "/models")
-    assert [r.prediction for r in again.transform(test).collect()] == pytest.approx(preds)
+    assert [r.prediction for r in again.predict(test).collect()] == pytest.approx(preds)
     nan_row = spark.createDataFrame([("A", float("nan"), 1.0)], "neigh string, price double, rfd double")
-    assert math.isnan(again.transform(nan_row).first().prediction)
+    assert math.isnan(again.predict(nan_row).first().prediction)
 
 
 def test_split_within_tolerance_and_repeatable(spark, medium_dir):
@@ -99,8 +99,8 @@ def test_holdout_error_close_to_in_sample(spark, data_root):
     assert report.n_train + report.n_test == report.n_typed
     assert abs(report.n_test / report.n_typed - 0.3) <= 0.02
     typed = plan.type_training_rows(spark, folder)
-    full = regression.ridge_pipeline().fit(typed)
-    in_sample = regression.rmse(full.transform(typed)).first().rmse
+    full = regression.fit_ridge(typed)
+    in_sample = regression.rmse(full.predict(typed)).first().rmse
     assert 0.7 * in_sample <= report.rmse <= 1.4 * in_sample
     assert report.n_rejected == spark.read.parquet(f"{folder}/integrated_listings.parquet").count() - report.n_typed
 
