@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.functions.time import seconds_between, utc_day, utc_hour
-from streamstats.operators.joins import broadcast_if_small
 from streamstats.operators.records import (
     BAD_PRICE,
     NULL_VALUE,
@@ -18,7 +17,7 @@ from streamstats.operators.records import (
     TOO_MANY_FIELDS,
     reject_reason,
 )
-from streamstats.sources.tables import MESSAGE_ID, has_parallel_scan
+from streamstats.sources.tables import MESSAGE_ID
 
 PARTITION_KEY = ["topic", "kafka_partition"]
 
@@ -29,16 +28,8 @@ def daily_reject_summary(messages: DataFrame) -> DataFrame:
     Each row's reason is evaluated once; rows then collapse to one per record
     with its copy count, and a small aggregation per day counts them.
     """
-    # The reason is derived from the row, so on an input with enough splits it
-    # is computed in the scan and the message value never travels; otherwise
-    # rows are shuffled on the id first so the rules run on every core.
-    raw = messages.select(*MESSAGE_ID, "value", "append_ts")
-    in_scan = has_parallel_scan(raw)
-    if not in_scan:
-        raw = raw.repartition(*MESSAGE_ID)
+    raw = messages.select(*MESSAGE_ID, "value", "append_ts").repartition(*MESSAGE_ID)
     per_row = raw.select(*MESSAGE_ID, "append_ts", reject_reason("value").alias("reason"))
-    if in_scan:
-        per_row = per_row.repartition(*MESSAGE_ID)
     per_record = (
         per_row.groupBy(*MESSAGE_ID)
         .agg(
@@ -156,7 +147,7 @@ def unknown_keys(
     against a small table; ``fixable`` tells whether trimming spaces and
     upper-casing would give a known code.
     """
-    codes = broadcast_if_small(registry.select(F.col(registry_key).alias("_code")).distinct())
+    codes = registry.select(F.col(registry_key).alias("_code")).distinct()
     per_value = valid.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("append_ts").alias("first_seen"),

@@ -8,9 +8,7 @@ quarantine, so jobs continue past bad records.
 
 A landed record is identified by (topic, kafka_partition, kafka_offset) and its
 redelivered copies are identical rows. De-duplicating is one shuffle on that id,
-which spreads evenly however skewed the neighborhoods are; every decoded column
-is derived from the row itself, so filtering and projecting before the shuffle
-is safe and shrinks it.
+which spreads evenly however skewed the neighborhoods are.
 """
 
 from __future__ import annotations
@@ -23,7 +21,7 @@ from streamstats.functions.parsing import (
     split_record,
     trim_spaces,
 )
-from streamstats.sources.tables import MESSAGE_ID, has_parallel_scan
+from streamstats.sources.tables import MESSAGE_ID
 
 # Reject reasons, in the order they are checked.
 NULL_VALUE = "null_value"
@@ -99,20 +97,13 @@ def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
 
 
 def _decoded_distinct(messages: DataFrame, columns: list[str], keep) -> DataFrame:
-    """Decode, keep the rows ``keep`` selects, and de-duplicate by record id.
+    """De-duplicate by record id, decode, and keep the rows ``keep`` selects.
 
-    On an input with enough splits, decoding runs in the scan, before the id
-    shuffle: rejected rows (including multi-kilobyte junk values) and fields no
-    job uses never travel. An input in fewer splits than cores is shuffled on
-    the id first, so decoding runs on every core instead of a few scan tasks.
-    Copies are identical rows and decode identically, so both orders agree.
+    Raw values are shuffled on the id: they are no larger than the fields decoded
+    from them, and each record is then decoded once, on every core.
     """
     raw = messages.select(*MESSAGE_ID, "value", "event_ts", "append_ts")
-    if has_parallel_scan(raw):
-        decoded = decode_messages(raw)
-        return distinct_records(decoded.where(keep).select(*columns))
-    decoded = decode_messages(distinct_records(raw))
-    return decoded.where(keep).select(*columns)
+    return decode_messages(distinct_records(raw)).where(keep).select(*columns)
 
 
 def valid_messages(messages: DataFrame) -> DataFrame:

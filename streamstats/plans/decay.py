@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from streamstats.functions.time import bucket_start, utc_day, utc_hour
 from streamstats.operators import decay, records
-from streamstats.operators.joins import broadcast_if_small
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import read_messages, read_table
 
@@ -250,10 +249,8 @@ def district_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
         F.min("price").alias("lo"),
         F.max("price").alias("hi"),
     )
-    registry = broadcast_if_small(
-        read_table(spark, folder, "neighborhoods").select(
-            F.col("neigh_id").alias("neighborhood"), "district_id", "district_name"
-        )
+    registry = read_table(spark, folder, "neighborhoods").select(
+        F.col("neigh_id").alias("neighborhood"), "district_id", "district_name"
     )
     joined = per_code.join(registry, "neighborhood")
     return joined.groupBy("day", "district_id", "district_name").agg(

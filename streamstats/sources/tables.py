@@ -65,20 +65,3 @@ def read_training_extract(spark: SparkSession, folder: str) -> DataFrame:
 def read_neighborhoods(spark: SparkSession, folder: str) -> DataFrame:
     """The neighborhood registry."""
     return read_table(spark, folder, "neighborhoods")
-
-
-def has_parallel_scan(df: DataFrame) -> bool:
-    """True when ``df`` arrives in at least as many splits as there are cores."""
-    return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer splits.
-
-    A table stored as few large row groups is scanned by few tasks; for
-    CPU-heavy per-row work (tokenizing text) a round-robin repartition is then
-    cheaper than the idle cores. Inputs with enough splits are left as they are.
-    """
-    if has_parallel_scan(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

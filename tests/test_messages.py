@@ -104,14 +104,12 @@ def test_preview_is_ordered_and_bounded(spark):
     assert [r.x for r in preview(df, 5, ["x"]).collect()] == [0, 1, 2, 3, 4]
 
 
-def test_many_split_input_decodes_in_the_scan(spark, medium_dir, scratch_dir):
+def test_many_split_input_gives_the_same_rows(spark, medium_dir, scratch_dir):
     from streamstats.operators import quality
-    from streamstats.sources.tables import has_parallel_scan
 
     many = f"{scratch_dir}/messages"
     spark.read.parquet(f"{medium_dir}/listing_messages.parquet").repartition(16).write.parquet(many)
     msgs = spark.read.parquet(many)
-    assert has_parallel_scan(msgs)
     assert_same_rows(records.valid_messages(msgs), duckdb_frame(medium_dir, plan.DECODED_MESSAGES_SQL))
     assert_same_rows(records.rejected_messages(msgs), duckdb_frame(medium_dir, plan.REJECTED_MESSAGES_SQL))
     assert_same_rows(quality.daily_reject_summary(msgs), duckdb_frame(medium_dir, plan.DAILY_REJECT_SUMMARY_SQL))

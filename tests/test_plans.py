@@ -46,6 +46,12 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "msg_key" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_deduplication_is_one_shuffle_without_a_sort(spark, small_dir):
+    plan = _plan(records.valid_messages(spark.read.parquet(f"{small_dir}/listing_messages.parquet")))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan
+
+
 def test_pruning_uses_group_limits(spark, small_dir):
     df = frequent.hourly_heavy_hitters(spark, small_dir)
     df.collect()
