@@ -29,6 +29,7 @@ GRAM_SIZES = (1, 2, 3)
 GRAM_BITS = 17
 UNKNOWN = "und"
 ROWS_PER_PRODUCT = 64
+TASK_GROUPS = 64
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
@@ -98,9 +99,12 @@ def training_texts(
 ) -> tuple[list[str], list[str]]:
     """At most ``per_language`` usable labelled texts of each language, picked by a hash of the id."""
     rows = docs.filter(usable & F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    # Ids are ranked without their texts; Spark keeps the first few of each task before the shuffle.
-    ids = rows.select(id_col, label_col).withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+    # Ids are ranked without their texts, first within groups of scan tasks, so
+    # the last ranking reads a bounded number of rows of a language.
+    ids = rows.select(id_col, label_col, (F.spark_partition_id() % TASK_GROUPS).alias("_tasks"))
+    for keys in ([label_col, "_tasks"], [label_col]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64(id_col), id_col)
+        ids = ids.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
     picked = rows.join(F.broadcast(ids.select(id_col).distinct()), id_col, "left_semi")
     found = picked.select(id_col, label_col, text_col).orderBy(F.xxhash64(id_col), id_col).toPandas()
     return found[text_col].tolist(), found[label_col].tolist()
