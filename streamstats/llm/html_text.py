@@ -6,7 +6,8 @@ smoothed with a Gaussian along the page and split into two clusters, markup and
 content. A content region is then every line around a content line that shares
 its enclosing article (or parent block), so short paragraphs and headings stay.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
-are named as such by their tags, roles, classes or ids and give no lines.
+are named as such by their tags, roles, classes or ids and give no lines, unless
+the article itself is inside.
 
 Defined results: null and empty pages and pages without text give an empty
 string; unclosed and stray tags are accepted. Extra columns are ignored.
@@ -15,8 +16,11 @@ string; unclosed and stray tags are accepted. Extra columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -25,105 +29,163 @@ from pyspark.sql import functions as F
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCK_TAGS = frozenset(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
-    "aside footer form header html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
+    "address article blockquote body center dd details dialog div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
+    "aside footer form header html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 CELL_TAGS = frozenset(("td", "th"))
-CONTAINER_TAGS = frozenset(("body", "div", "section", "table"))
-# Elements that never hold article text.
-SKIPPED_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg "
-    "template textarea title video".split()
-)
+CONTAINER_TAGS = frozenset(("div", "section", "table"))
+ARTICLE_TAGS = frozenset(("article", "main"))
+# Elements whose own text is never part of an article.
+TEXTLESS_TAGS = frozenset("audio button canvas iframe object script select style svg template textarea title video".split())
+# Elements around an article. The first ones are that however long they are.
+SURE_TAGS = frozenset("footer menu nav".split())
+SKIPPED_TAGS = SURE_TAGS | frozenset("aside dialog form noscript".split())
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form menu menubar navigation search".split())
-# Words in class names and ids that mark what surrounds an article.
-SKIPPED_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
-    r"(?:$|[\s_-])",
-    re.IGNORECASE,
+# Class names and ids that mark what surrounds an article: whole names made of
+# these words, so that "cookie-notice" is one and "no-sidebar" or "related-work" is not.
+COMMENTS = r"(?:comments?|disqus)"
+PLACE = r"(?:site|page|main|primary|secondary|top|bottom|left|right|mobile)"
+SURROUNDING = (
+    rf"(?:ads?|advert\w*|banner|breadcrumbs?|{COMMENTS}|consent|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
+HOLDER = r"(?:area|bar|box|buttons?|container|icons|links|list|posts|section|thread|wrap|wrapper|\d+)"
+SKIPPED_NAME = re.compile(rf"(?:{PLACE}[_-]+)*{SURROUNDING}(?:[_-]+(?:{SURROUNDING}|{HOLDER}))*", re.IGNORECASE)
+COMMENTS_NAME = re.compile(rf"{COMMENTS}(?:[_-]+{HOLDER})*", re.IGNORECASE)
+UNNAMED_TAGS = ARTICLE_TAGS | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+SEPARATORS = " \t\r\n|/·•»›-"  # between the links of a menu
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 
+PLAIN, AROUND, SURELY_AROUND, TEXTLESS = range(4)
+
 
-class _Lines(HTMLParser):
-    """Collects (text, characters outside links, tags, region) per block element."""
+class _Page(HTMLParser):
+    """Collects a page's elements and its pieces of text, numbered by line."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, int]] = []
-        self.parts: list[str] = []
-        self.plain = self.tags = self.links = self.opened = 0
-        self.blocks: list[tuple[str, int]] = []  # open block elements and their numbers
-        self.articles: set[int] = set()
-        self.skipped: list[str] = []  # a skipped element and what is open inside it
-
-    def region(self) -> int:
-        """The innermost open article, or else the innermost container."""
-        inner = [at for _, at in reversed(self.blocks)]
-        articles = (at for at in inner if at in self.articles)
-        containers = (at for tag, at in reversed(self.blocks) if tag in CONTAINER_TAGS)
-        return next(articles, next(containers, 0))
+        # Block elements and whatever may be skipped, in page order.
+        self.tags, self.parents, self.kinds = [""], [0], [PLAIN]
+        self.open = [0]
+        self.n_open: Counter[str] = Counter()  # by tag
+        self.pieces: list[tuple[int, int, str, int]] = []  # line, element, text, characters outside links
+        self.line_tags = [0]
+        self.links = self.textless = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.plain, self.tags, self.region()))
-        self.parts, self.plain, self.tags = [], 0, 0
-
-    def is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED_TAGS or tag == "header" and not any(at in self.articles for _, at in self.blocks):
-            return True
-        if tag in ("html", "body"):
-            return False
+        self.line_tags.append(0)
+
+    def end_elements(self, at: int) -> None:
+        """End the open elements from position ``at`` on."""
+        ended = self.open[at:]
+        del self.open[at:]
+        self.n_open.subtract(self.tags[i] for i in ended)
+        self.textless -= sum(self.kinds[i] == TEXTLESS for i in ended)
+        if any(self.tags[i] in BLOCK_TAGS for i in ended):
+            self.end_line()
+
+    def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        if tag in TEXTLESS_TAGS:
+            return TEXTLESS
+        if tag in SURE_TAGS:
+            return SURELY_AROUND
+        if tag in SKIPPED_TAGS or tag == "header" and not any(self.n_open[name] for name in ARTICLE_TAGS):
+            return AROUND
+        if not attrs or tag in ("html", "body"):
+            return PLAIN
         found = dict(attrs)
-        names = f"{found.get('class') or ''} {found.get('id') or ''}"
-        return "hidden" in found or found.get("role") in SKIPPED_ROLES or bool(SKIPPED_NAME.search(names))
+        names = [] if tag in UNNAMED_TAGS else f"{found.get('class') or ''} {found.get('id') or ''}".split()
+        if any(map(COMMENTS_NAME.fullmatch, names)):
+            return SURELY_AROUND
+        return AROUND if "hidden" in found or found.get("role") in SKIPPED_ROLES or any(map(SKIPPED_NAME.fullmatch, names)) else PLAIN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in BLOCK_TAGS or tag == "hr":
+            self.end_line()
+        self.line_tags[-1] += 1
+        if tag == "br" or tag in CELL_TAGS:
+            self.pieces.append((len(self.line_tags), self.open[-1], " ", 0))
         if tag in VOID_TAGS:
-            if not self.skipped:
-                self.tags += 1
-                self.parts.append(" " if tag == "br" else "")
-                if tag == "hr":
-                    self.end_line()
-        elif self.skipped:
-            self.skipped.append(tag)
-        elif self.is_skipped(tag, attrs):
-            if tag in BLOCK_TAGS:
-                self.end_line()
-            self.skipped = [tag]
-        else:
-            if tag in BLOCK_TAGS:
-                self.end_line()
-                self.opened += 1
-                self.blocks.append((tag, self.opened))
-                if tag in ("article", "main"):
-                    self.articles.add(self.opened)
-            self.tags += 1
-            self.links += tag == "a"
-            self.parts.append(" " if tag in CELL_TAGS else "")
+            return
+        self.links += tag == "a"
+        kind = self.kind(tag, attrs)
+        # Others are followed only inside a skipped element of the same name, to find its end.
+        if kind != PLAIN or tag in BLOCK_TAGS or self.n_open[tag]:
+            self.parents.append(self.open[-1])
+            self.open.append(len(self.tags))
+            self.n_open[tag] += 1
+            self.tags.append(tag)
+            self.kinds.append(kind)
+            self.textless += kind == TEXTLESS
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.skipped:
-            while self.skipped.pop() != tag:
-                pass
-            return
-        open_at = next((i for i in reversed(range(len(self.blocks))) if self.blocks[i][0] == tag), None)
-        if self.skipped and open_at is None:
-            return
-        self.skipped = []  # what was skipped ends with the element around it
-        if tag in BLOCK_TAGS:
+        if self.n_open[tag]:
+            self.end_elements(next(at for at in reversed(range(len(self.open))) if self.tags[self.open[at]] == tag))
+        elif tag in BLOCK_TAGS:
             self.end_line()
-        if open_at is not None:
-            del self.blocks[open_at:]
         self.links = max(0, self.links - (tag == "a"))
-        self.parts.append(" " if tag in CELL_TAGS else "")
+        if tag in CELL_TAGS:
+            self.pieces.append((len(self.line_tags), self.open[-1], " ", 0))
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
-            self.parts.append(data)
-            self.plain += 0 if self.links else len(data.strip())
+        if not self.textless:
+            self.pieces.append((len(self.line_tags), self.open[-1], data, 0 if self.links else len(data.strip(SEPARATORS))))
+
+    def region(self, element: int) -> int:
+        """The innermost article around an element, or else the innermost container."""
+        container = 0
+        while element and self.tags[element] not in ARTICLE_TAGS:
+            if not container and self.tags[element] in CONTAINER_TAGS:
+                container = element
+            element = self.parents[element]
+        return element or container
+
+    def summed(self, values: list[int]) -> list[int]:
+        """For every element, the sum over it and all it holds."""
+        sums = list(values)
+        for i in range(len(sums) - 1, 0, -1):
+            sums[self.parents[i]] += sums[i]
+        return sums
+
+    def inside(self, marked: list[bool]) -> list[bool]:
+        """For every element, whether it or one that holds it is marked."""
+        found = list(marked)
+        for i in range(1, len(found)):
+            found[i] = found[i] or found[self.parents[i]]
+        return found
+
+    def around(self) -> list[bool]:
+        """For every element, whether it belongs to what surrounds the article.
+
+        What is marked as surroundings is text after all if it holds the longest
+        article, or most of the page's text with no article beside it.
+        """
+        n = len(self.tags)
+        sizes, own = [0] * n, [0] * n
+        article = [0] * n  # the innermost article or main, 0 for none
+        above = [0] * n  # how many of them hold an element
+        for i in range(1, n):
+            is_article = self.tags[i] in ARTICLE_TAGS
+            article[i] = i if is_article else article[self.parents[i]]
+            above[i] = above[self.parents[i]] + is_article
+        for _, element, _, plain in self.pieces:
+            sizes[element] += plain
+            own[article[element]] += plain
+        own[0] = 0
+        sizes = self.summed(sizes)
+        articles = self.summed([int(tag in ARTICLE_TAGS and size > 0) for tag, size in zip(self.tags, sizes)])
+        ends = [i + held for i, held in enumerate(self.summed([1] * n))]  # an element's own ones follow it
+        before = [0, *accumulate(own, max)]
+        after = [*accumulate(reversed(own), max)][::-1] + [0]
+        skipped = [False] * n
+        for i, kind in enumerate(self.kinds):
+            if kind == PLAIN or skipped[self.parents[i]]:
+                continue
+            if articles[i]:
+                skipped[i] = max(own[i : ends[i]]) <= max(before[i], after[ends[i]])
+            else:
+                skipped[i] = kind != AROUND or articles[0] > above[i] or 2 * sizes[i] <= sizes[0]
+        return self.inside(skipped)
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -140,8 +202,8 @@ def _threshold(values: np.ndarray) -> float:
     for _ in range(50):
         middle = (low + high) / 2
         upper = values >= middle
-        if upper.all():
-            return float(middle)
+        if upper.all() or not upper.any():  # equal but for rounding
+            return float(values.min())
         centres = values[~upper].mean(), values[upper].mean()
         if centres == (low, high):
             break
@@ -151,16 +213,23 @@ def _threshold(values: np.ndarray) -> float:
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line."""
-    page = _Lines()
+    page = _Page()
     page.feed(html or "")
     page.close()
-    page.end_line()
-    if not page.lines:
+    around = page.around()
+    lines = []
+    for line, pieces in groupby((piece for piece in page.pieces if not around[piece[1]]), itemgetter(0)):
+        _, elements, parts, plain = zip(*pieces)
+        text = " ".join("".join(parts).split())
+        if text:
+            lines.append((text, sum(plain), page.line_tags[line - 1], elements[0]))
+    if not lines:
         return ""
-    texts, plain, tags, regions = zip(*page.lines)
+    texts, plain, tags, elements = zip(*lines)
     ratio = _smoothed(np.log1p(np.array(plain, float) / (np.array(tags, float) + 1)))
+    regions = [page.region(i) for i in elements]
     content = {region for region, value in zip(regions, ratio) if value >= _threshold(ratio)}
-    chosen = content & page.articles or content
+    chosen = {i for i in content if page.tags[i] in ARTICLE_TAGS} or content
     return "\n".join(text for text, region in zip(texts, regions) if region in chosen)
 
 

@@ -132,6 +132,21 @@ def test_page_text_without_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+LONG = "A long paragraph of plain words that goes on for a good while before it comes to its end."  # made up for the tests
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="elementor-widget widget"><article class="no-sidebar"><h2 id="related-work">Kept</h2><p>{LONG}</p></article></div>',
+        f'<div class="content-sidebar-wrap"><h2 id="social">Kept</h2><p>{LONG}</p></div><div class="site-footer">(c)</div>',
+        f"<body><form><h1>Kept</h1><p>{LONG}</p><select><option>No</select></form></body>",
+    ],
+)
+def test_page_text_inside_what_looks_like_surroundings(page):
+    assert html_text.main_text(page) == f"Kept\n{LONG}"
+
+
 def test_language_of_held_out_texts(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     found = language.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang_pred <> 'und'")
