@@ -3,11 +3,11 @@
 The standard library's parser streams a page's events into lines, one per block
 element. Each line has a ratio of text outside links to tags. Ratios are
 smoothed with a Gaussian along the page and split into two clusters, markup and
-content. A content region is then every line around a content line that shares
-its enclosing article (or parent block), so short paragraphs and headings stay.
+content. The content lines choose the element that holds the page's text, and
+every line in it stays, so headings, short sections and tables do too.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments
 are named as such by their tags, roles, classes or ids and give no lines, unless
-the article itself is inside.
+the article itself is inside. A container of nothing but links is a menu.
 
 Defined results: null and empty pages and pages without text give an empty
 string; unclosed and stray tags are accepted. Extra columns are ignored.
@@ -131,15 +131,6 @@ class _Page(HTMLParser):
         if not self.textless:
             self.pieces.append((len(self.line_tags), self.open[-1], data, 0 if self.links else len(data.strip(SEPARATORS))))
 
-    def region(self, element: int) -> int:
-        """The innermost article around an element, or else the innermost container."""
-        container = 0
-        while element and self.tags[element] not in ARTICLE_TAGS:
-            if not container and self.tags[element] in CONTAINER_TAGS:
-                container = element
-            element = self.parents[element]
-        return element or container
-
     def summed(self, values: list[int]) -> list[int]:
         """For every element, the sum over it and all it holds."""
         sums = list(values)
@@ -211,6 +202,41 @@ def _threshold(values: np.ndarray) -> float:
     return float((low + high) / 2)
 
 
+def _region(page: _Page, elements: tuple[int, ...], is_content: np.ndarray) -> int:
+    """The element that holds the page's text.
+
+    That is main, or else what all articles and content lines share, or else the whole page.
+    """
+    whole = [0] * len(page.tags)  # the outermost article or main around an element
+    depth = [0] * len(page.tags)
+    for i in range(1, len(whole)):
+        whole[i] = whole[page.parents[i]] or (i if page.tags[i] in ARTICLE_TAGS else 0)
+        depth[i] = depth[page.parents[i]] + 1
+    mains = {whole[i] for i, content in zip(elements, is_content) if content and page.tags[whole[i]] == "main"}
+    articles = {whole[i] for i in elements} - {0}
+    if not articles:
+        return 0
+    # Of a content line outside articles, what is around its own block counts.
+    shared = mains or articles | {page.parents[i] for i, content in zip(elements, is_content) if content and not whole[i]}
+    region = shared.pop()
+    for other in shared:
+        while region != other:
+            if depth[region] >= depth[other]:
+                region = page.parents[region]
+            else:
+                other = page.parents[other]
+    return region
+
+
+def _menus(page: _Page, elements: tuple[int, ...], plain: tuple[int, ...], is_content: np.ndarray) -> list[bool]:
+    """For every element, whether it is in a container outside articles that has only links and no content line."""
+    in_article = page.inside([tag in ARTICLE_TAGS for tag in page.tags])
+    texts = [0] * len(page.tags)
+    for i, n, content in zip(elements, plain, is_content):
+        texts[i] += bool(n or content or in_article[i])
+    return page.inside([tag in CONTAINER_TAGS and not n for tag, n in zip(page.tags, page.summed(texts))])
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line."""
     page = _Page()
@@ -227,10 +253,11 @@ def main_text(html: str | None) -> str:
         return ""
     texts, plain, tags, elements = zip(*lines)
     ratio = _smoothed(np.log1p(np.array(plain, float) / (np.array(tags, float) + 1)))
-    regions = [page.region(i) for i in elements]
-    content = {region for region, value in zip(regions, ratio) if value >= _threshold(ratio)}
-    chosen = {i for i in content if page.tags[i] in ARTICLE_TAGS} or content
-    return "\n".join(text for text, region in zip(texts, regions) if region in chosen)
+    is_content = ratio >= _threshold(ratio)
+    region = _region(page, elements, is_content)
+    in_region = page.inside([i == region for i in range(len(page.tags))])
+    in_menu = _menus(page, elements, plain, is_content)
+    return "\n".join(text for text, i in zip(texts, elements) if in_region[i] and not in_menu[i])
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -141,12 +141,25 @@ LONG = "A long paragraph of plain words that goes on for a good while before it
         f'<div class="elementor-widget widget"><article class="no-sidebar"><h2 id="related-work">Kept</h2><p>{LONG}</p></article></div>',
         f'<div class="content-sidebar-wrap"><h2 id="social">Kept</h2><p>{LONG}</p></div><div class="site-footer">(c)</div>',
         f"<body><form><h1>Kept</h1><p>{LONG}</p><select><option>No</select></form></body>",
+        f'<main><h1>Kept</h1><div class="widget"><article><p>{LONG}</p></article></div><div id="comments"><article>Nice!</article></div></main>',
     ],
 )
 def test_page_text_inside_what_looks_like_surroundings(page):
     assert html_text.main_text(page) == f"Kept\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><h1>Title</h1><article><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></article><p>1 2</p></main>",
+        f"<div><h1>Title</h1><section><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></section><table><tr><td>1</td><td>2</td></tr></table></div>",
+        f"<article><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></article><article><p>1 2</p></article>",
+    ],
+)
+def test_page_text_keeps_short_parts(page):
+    assert html_text.main_text(page) == "\n".join(["Title", LONG, LONG, LONG, "1 2"])
+
+
 def test_language_of_held_out_texts(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     found = language.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang_pred <> 'und'")
