@@ -10,7 +10,8 @@ are named as such by their tags, roles, classes or ids and give no lines, unless
 the article itself is inside. A container of nothing but links is a menu.
 
 Defined results: null and empty pages and pages without text give an empty
-string; unclosed and stray tags are accepted. Extra columns are ignored.
+string; stray tags are accepted, and end tags that HTML lets authors leave out
+are implied. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -56,6 +57,19 @@ UNNAMED_TAGS = ARTICLE_TAGS | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 SEPARATORS = " \t\r\n|/·•»›-"  # between the links of a menu
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
 
+# Start tags that end an open element whose end tag may be left out: what they
+# end (everything, for parts of a table), and the elements that they do not leave.
+ROWS = frozenset(("tbody", "tfoot", "thead"))
+ENDED_ELEMENTS = {
+    "li": (frozenset(("li",)), frozenset(("menu", "ol", "ul"))),
+    "dt": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "dd": (frozenset(("dd", "dt")), frozenset(("dl",))),
+    "td": (None, frozenset(("table", "tr"))),
+    "th": (None, frozenset(("table", "tr"))),
+    "tr": (None, ROWS | {"table"}),
+} | {tag: (None, frozenset(("table",))) for tag in ROWS}
+ENDED_PARAGRAPH = (frozenset(("p",)), frozenset(("table",)))
+
 PLAIN, AROUND, SURELY_AROUND, TEXTLESS = range(4)
 
 
@@ -84,6 +98,21 @@ class _Page(HTMLParser):
         if any(self.tags[i] in BLOCK_TAGS for i in ended):
             self.end_line()
 
+    def end_implied(self, ended: frozenset[str] | None, bounds: frozenset[str]) -> None:
+        """End the outermost element named in ``ended``, or all, inside the nearest of ``bounds``."""
+        found = len(self.open)
+        for at in range(len(self.open) - 1, 0, -1):
+            tag = self.tags[self.open[at]]
+            if tag in bounds:
+                break
+            if ended is None or tag in ended:
+                found = at
+        else:
+            if ended is None:
+                return  # a stray cell or row
+        if found < len(self.open):
+            self.end_elements(found)
+
     def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         if tag in TEXTLESS_TAGS:
             return TEXTLESS
@@ -101,7 +130,11 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or tag == "hr":
+            if self.n_open["p"]:
+                self.end_implied(*ENDED_PARAGRAPH)
             self.end_line()
+        if tag in ENDED_ELEMENTS:
+            self.end_implied(*ENDED_ELEMENTS[tag])
         self.line_tags[-1] += 1
         if tag == "br" or tag in CELL_TAGS:
             self.pieces.append((len(self.line_tags), self.open[-1], " ", 0))

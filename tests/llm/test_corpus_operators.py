@@ -160,6 +160,12 @@ def test_page_text_keeps_short_parts(page):
     assert html_text.main_text(page) == "\n".join(["Title", LONG, LONG, LONG, "1 2"])
 
 
+def test_page_text_after_skipped_elements_without_end_tags():
+    page = f"""<article><p class="notice">No<p>{LONG}<p>{LONG}<ul><li class="share">No<li>One<li>Two</ul>
+    <dl><dt class="ad">No<dd>Three</dl><table><tr class="ad"><td>No<tr><td class="ad">No<td>Four</table></article>"""
+    assert html_text.main_text(page) == "\n".join([LONG, LONG, "One", "Two", "Three", "Four"])
+
+
 def test_language_of_held_out_texts(spark, medium_dir):
     docs = spark.read.parquet(os.path.join(medium_dir, "documents.parquet"))
     found = language.identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang_pred <> 'und'")
