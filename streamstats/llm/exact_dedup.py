@@ -7,8 +7,8 @@ sorted), and the rest is appended. Only digests, ids and lengths move; texts
 never leave the scan.
 
 Defined results for odd input: a null text counts as empty; documents that hold
-only white space are equal to each other; rows repeated under one id share that
-id's decision; an empty batch leaves the index as it is. Extra columns are
+only white space are equal to each other; of rows with the same id and text
+one stays; an empty batch leaves the index as it is. Extra columns are
 ignored.
 """
 
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.llm.staging import staged
+from streamstats.llm.staging import staged, with_row_keys
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
@@ -55,28 +55,20 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.name)
 
 
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, digest of the text without white space, code points of the text)."""
+def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+    """(id, digest of the text without white space, code points of the text), and columns ``more``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
         F.length(text).alias("n_chars"),
+        *more,
     )
 
 
-def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add ``docs`` to the index; one row per document with the row that stays.
-
-    Of equal texts in a batch the longest original stays, then the smallest id.
-    A text already in the index keeps the document indexed first. Running a
-    batch again gives the same answer and appends nothing.
-
-    Returns doc_id, keep_id, group_size (rows of this batch with the text),
-    kept, text_sha256.
-    """
+def _keepers(digests: DataFrame, index: DigestIndex) -> tuple[DataFrame, DataFrame]:
+    """Add digests to the index; (digest, group_size, keep_id) of each, and the ``_row`` of every row that stays."""
     index.ensure()
-    digests = text_digests(docs, id_col, text_col)
     rank = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
     winners = staged(
         digests.groupBy("digest")
@@ -89,17 +81,37 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
         winners.select("digest", "group_size").hint("merge").join(index.read().select("digest", "keep_id"), "digest"),
         "digest-keepers",
     )
+    named = keepers.select(F.col("digest").alias("_digest"), "keep_id")
+    copies = digests.join(named, (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    first = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "_row"))
+    return keepers, copies.groupBy("digest").agg(first.alias("first")).select(F.col("first._row").alias("_stay"))
+
+
+def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add ``docs`` to the index; one row per document with the row that stays.
+
+    Of equal texts in a batch the longest original stays, then the smallest id.
+    A text already in the index keeps the document indexed first. Running a
+    batch again gives the same answer and appends nothing.
+
+    Returns doc_id, keep_id, group_size (rows of this batch with the text),
+    kept, text_sha256.
+    """
+    digests = with_row_keys(text_digests(docs, id_col, text_col))
+    keepers, stay = _keepers(digests, index)
     # Both sides are shuffled here, so Spark splits a digest that holds many rows.
-    return digests.join(keepers, "digest").select(
+    rows = digests.join(keepers, "digest")
+    return rows.join(stay, F.col("_row") == F.col("_stay"), "left").select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.col("_stay").isNotNull().alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
 
 def kept_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    stay = deduplicate(docs, index, id_col, text_col).filter("kept").select(F.col("doc_id").alias("_stay"))
-    return docs.join(stay, docs[id_col].cast("bigint").eqNullSafe(F.col("_stay")), "left_semi")
+    keyed = with_row_keys(docs)
+    _, stay = _keepers(text_digests(keyed, id_col, text_col, "_row"), index)
+    return keyed.join(stay, F.col("_row") == F.col("_stay"), "left_semi").drop("_row")

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamstats.llm.staging import staged
+from streamstats.llm.staging import staged, with_row_keys
 
 WORDS = re.compile(r"[^\W\d_]+")
 MAX_WORDS = 400  # words the classifier weighs
@@ -155,15 +155,17 @@ def score_quality(
     max_fit_rows: int = 10_000,
     id_col: str = "doc_id",
     text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
     """Return doc_id, evidence (log-odds), site_quality, quality (0 to 1) and kept.
 
     ``labels`` has the id and a boolean ``good``; ``host`` and ``section`` are
     columns of ``docs`` that name a document's site and the part of the site.
+    With ``key_col``, doc_id holds that column instead of the id.
     """
     fitted = fit_evidence(docs, labels, max_fit_rows, id_col, text_col)
     rows = docs.select(
-        F.col(id_col).alias("doc_id"), host.alias("host"), section.alias("section"), F.coalesce(text_col, F.lit("")).alias("_text")
+        F.col(key_col or id_col).alias("doc_id"), host.alias("host"), section.alias("section"), F.coalesce(text_col, F.lit("")).alias("_text")
     )
     if fitted is None:
         sure = F.lit(1.0)
@@ -207,5 +209,6 @@ def score_quality(
 
 def good_documents(docs: DataFrame, labels: DataFrame, host: Column, section: Column, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that are kept, with all their columns."""
-    stay = score_quality(docs, labels, host, section, id_col=id_col, **options).filter("kept")
-    return docs.join(stay.select(F.col("doc_id").alias("_stay")), docs[id_col].eqNullSafe(F.col("_stay")), "left_semi")
+    keyed = with_row_keys(docs)
+    stay = score_quality(keyed, labels, host, section, id_col=id_col, key_col="_row", **options).filter("kept")
+    return keyed.join(stay.select(F.col("doc_id").alias("_stay")), F.col("_row") == F.col("_stay"), "left_semi").drop("_row")

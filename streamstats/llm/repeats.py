@@ -22,9 +22,8 @@ filed one by one, each under its own hash. The sample only decides how windows
 are filed; results are the same with any.
 
 Defined results: a null text counts as empty; texts shorter than a window stay
-whole; documents without an id stay whole and are no source of repeats. Ids are
-taken to be unique: rows repeated under one id lose what either of them repeats.
-Extra columns pass through.
+whole; documents without an id come after all others, and rows with the same id
+follow each other in any fixed order. Extra columns pass through.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamstats.llm.staging import staged
+from streamstats.llm.staging import staged, with_row_keys
 from streamstats.llm.suffix_array import joined, permuted_common_prefixes, suffix_array
 
 ANCHOR = 40
@@ -48,6 +47,8 @@ BYTES_PER_PART = 16 << 20  # texts whose runs a task holds at a time
 BYTES_PER_SHARD = 16 << 20
 OPEN_BYTES_PER_SHARD = 1 << 20
 SAMPLED_DOCUMENTS = 4000
+ROW_BITS = 31  # a place is the row's number and, in this many bits, an offset in its text
+LAST_ID = 2**63 - 1
 BASE = np.uint64(6364136223846793005)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -86,22 +87,22 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - size : width - size + n])
 
 
-def _slices(docs: Iterator[tuple[int, bytes]], width: int) -> Iterator[list[tuple[int, int, bytes]]]:
+def _slices(docs: Iterator[tuple[int, int, bytes]], width: int) -> Iterator[list[tuple[int, int, bytes]]]:
     """Group texts, long ones in overlapping parts, into slices of bounded size."""
     group, size = [], 0
-    for doc, text in docs:
+    for doc, start, text in docs:
         for at in range(0, len(text) - width + 1, SLICE // 2):
             part = text[at : at + SLICE // 2 + width - 1]
             if size + len(part) > SLICE:
                 yield group
                 group, size = [], 0
-            group.append((doc, at, part))
+            group.append((doc, start + at, part))
             size += len(part)
     if group:
         yield group
 
 
-def anchored_runs(docs: Iterator[tuple[int, bytes]], width: int, crowded: np.ndarray) -> np.ndarray:
+def anchored_runs(docs: Iterator[tuple[int, int, bytes]], width: int, crowded: np.ndarray) -> np.ndarray:
     """The runs of all windows of some texts; windows of crowded anchors are runs of their own."""
     found = [np.empty(0, RUN)]
     for group in _slices(docs, width):
@@ -178,12 +179,12 @@ def _spans(runs: np.ndarray, is_open: bool) -> pd.DataFrame:
 SPANS = "doc bigint, first bigint, last bigint, anchor bigint, is_open boolean"
 
 
-def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple[int, bytes]]]:
-    """(id, text) of each batch in parts of bounded size."""
+def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple[int, int, bytes]]]:
+    """(id, place, text) of each batch in parts of bounded size."""
     for batch in batches:
         part = np.cumsum(batch["text"].map(len).to_numpy(np.int64)) // BYTES_PER_PART
         for _, docs in batch.groupby(part, sort=False):
-            yield ((doc, bytes(text)) for doc, text in zip(docs["doc"], docs["text"]))
+            yield ((doc, row << ROW_BITS, bytes(text)) for doc, row, text in zip(docs["doc"], docs["row"], docs["text"]))
 
 
 def crowded_anchors(rows: DataFrame, n_docs: int, width: int) -> np.ndarray:
@@ -196,7 +197,7 @@ def crowded_anchors(rows: DataFrame, n_docs: int, width: int) -> np.ndarray:
             runs = anchored_runs(docs, width, np.empty(0, np.uint64))
             yield pd.DataFrame({"anchor": runs["anchor"].view(np.int64), "run": runs["run"].view(np.int64)}).drop_duplicates()
 
-    sample = rows.filter(F.pmod(F.xxhash64("doc"), F.lit(every)) == 0)
+    sample = rows.filter(F.pmod(F.xxhash64("row"), F.lit(every)) == 0)
     counts = sample.mapInPandas(runs_of, "anchor bigint, run bigint").distinct().groupBy("anchor").count()
     found = counts.filter(F.col("count") >= least).select("anchor").toPandas()["anchor"]
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
@@ -221,14 +222,14 @@ def equal_windows(texts: list[bytes], docs: np.ndarray, firsts: np.ndarray, widt
 
 
 def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return doc and spans (array of start, end in bytes) for documents with repeats.
+    """Return row and spans (array of start, end in bytes) for documents with repeats.
 
-    Spans are in order and do not touch.
+    ``docs`` has the number of every row in ``_row``. Spans are in order and do not touch.
     """
     if width <= ANCHOR:
         raise ValueError(f"windows must be longer than {ANCHOR} bytes")
-    rows = docs.filter(F.col(id_col).isNotNull() & (F.octet_length(text_col) >= width)).select(
-        F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).cast("binary").alias("text")
+    rows = docs.filter(F.octet_length(text_col) >= width).select(
+        F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST_ID)).alias("doc"), F.col("_row").alias("row"), F.col(text_col).cast("binary").alias("text")
     )
     n_docs, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     crowded = crowded_anchors(rows, n_docs, width)
@@ -239,7 +240,7 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         for texts in _texts(batches):
             runs, gone = _settled(anchored_runs(texts, width, crowded))
             gone = _united(gone)
-            gone["anchor"] = _mixed(gone["doc"].astype(np.uint64))  # needed no more; deals them out by document
+            gone["anchor"] = _mixed((gone["first"] >> ROW_BITS).astype(np.uint64))  # needed no more; deals them out by row
             for kind, part in (("filed", runs), ("gone", gone)):
                 shard = (part["anchor"] % np.uint64(shards)).astype(np.int64)
                 part = part[np.lexsort((part["first"], part["doc"], shard))]
@@ -274,11 +275,12 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             found = []
-            for doc, packed, runs in zip(batch["doc"], batch["text"], batch["runs"]):
+            for doc, row, packed, runs in zip(batch["doc"], batch["row"], batch["text"], batch["runs"]):
+                start = row << ROW_BITS
                 text = unpack(bytes(packed))
                 for run in runs:
                     first = run["first"]
-                    found.append((first, run["anchor"], doc, text[first : run["last"] + width]))
+                    found.append((first, run["anchor"], doc, text[first - start : run["last"] - start + width]))
             yield pd.DataFrame(found, columns=["first", "anchor", "doc", "text"])
 
     def sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
@@ -291,15 +293,15 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         first = firsts[number[opens]]
         return pd.DataFrame({"doc": docs[number[opens]], "first": first + offset[opens], "last": first + offset[ends]})
 
-    of_doc = spans.filter("is_open").groupBy("doc").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    of_row = spans.filter("is_open").groupBy(F.shiftright("first", ROW_BITS).alias("row")).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
     open_runs = (
-        rows.select("doc", compressed("text").alias("text"))
-        .join(of_doc, "doc")
+        rows.select("doc", "row", compressed("text").alias("text"))
+        .join(of_row, "row")
         .mapInPandas(cut_out, "first bigint, anchor bigint, doc bigint, text binary")
         .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(open_shards)))
     )
     equal = open_runs.groupBy("shard").applyInPandas(sort_shard, "doc bigint, first bigint, last bigint")
-    return _merged(spans.filter("not is_open").select("doc", "first", "last").union(equal), width)
+    return _merged(spans.filter("not is_open").select("first", "last").union(equal.select("first", "last")), width)
 
 
 def _merged(runs: DataFrame, width: int) -> DataFrame:
@@ -312,7 +314,9 @@ def _merged(runs: DataFrame, width: int) -> DataFrame:
             array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end))))
           ELSE concat(done, array(named_struct('start', x.first, 'end', x.end))) END)"""
     )
-    return runs.groupBy("doc").agg(step.alias("spans"))
+    offset = lambda place: F.col(place).bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias(place)
+    places = runs.select(F.shiftright("first", ROW_BITS).alias("row"), offset("first"), offset("last"))
+    return places.groupBy("row").agg(step.alias("spans"))
 
 
 def _kept(text: str | None, spans) -> bytes:
@@ -323,10 +327,19 @@ def _kept(text: str | None, spans) -> bytes:
     return b"".join([*parts, data[at:]])
 
 
+def _numbered(keyed: DataFrame) -> DataFrame:
+    """Row keys as numbers without gaps: Spark puts the partition above the lower 33 bits of a key."""
+    part, at = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = dict(keyed.groupBy(part.alias("part")).agg(F.max(at) + 1).collect())
+    starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes, default=0)))])
+    return keyed.withColumn("_row", F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), part.cast("int")) + at)
+
+
 def with_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``_spans`` of repeated bytes, null where there are none."""
-    spans = repeated_spans(docs, width, id_col, text_col).select(F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
-    return docs.join(spans, docs[id_col].cast("bigint") == F.col("_doc"), "left").drop("_doc")
+    numbered = _numbered(with_row_keys(docs))
+    spans = repeated_spans(numbered, width, id_col, text_col).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    return numbered.join(spans, "_row", "left").drop("_row")
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:

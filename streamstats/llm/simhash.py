@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamstats.llm.components import connected_components
-from streamstats.llm.staging import staged
+from streamstats.llm.staging import staged, with_row_keys
 
 HASH_SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # (first bit, bits)
@@ -175,6 +175,10 @@ def near_duplicates(
 
 
 def one_per_component(docs: DataFrame, width: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with the smallest id of their component, with all their columns."""
-    stay = near_duplicates(docs, width, max_bits, id_col, text_col).filter("doc_id <=> component_id")
-    return docs.join(stay.select(F.col("doc_id").alias("_stay")), docs[id_col].cast("bigint").eqNullSafe(F.col("_stay")), "left_semi")
+    """The document with the smallest id of each component, with all its columns."""
+    keyed = with_row_keys(docs)
+    ids = keyed.select(F.col("_row").alias("doc_id"), F.col(id_col).cast("bigint").alias("_id"))
+    rank = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "doc_id")
+    found = near_duplicates(keyed, width, max_bits, "_row", text_col).join(ids, "doc_id")
+    stay = found.groupBy("component_id").agg(F.min(rank).alias("best")).select(F.col("best.doc_id").alias("_stay"))
+    return keyed.join(stay, F.col("_row") == F.col("_stay"), "left_semi").drop("_row")

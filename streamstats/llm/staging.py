@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from streamstats.sources.workspace import run_folder
 
@@ -17,3 +18,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """``df`` with a key ``_row`` of its own for every row, also where ids repeat or are null.
+
+    The keys are written once, so every later read and retry sees the same.
+    """
+    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "row-keys")
