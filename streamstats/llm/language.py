@@ -2,7 +2,7 @@
 
 Two texts are as similar as the character n-grams (n = 1 to 3) that both hold:
 ``k(x, z) = |grams(x) & grams(z)| / sqrt(|grams(x)| |grams(z)|)``, on presence,
-not counts. Landmark texts give a Nystroem feature map, and a ridge regression
+not counts. Landmark texts of every language give a Nystroem feature map, and a ridge regression
 per language (one against the rest) is fitted on it. Scoring is linear in the
 presence vector, so the landmark and weight matrices are multiplied once and a
 batch of texts is scored by one matrix product.
@@ -30,6 +30,7 @@ GRAM_BITS = 17
 UNKNOWN = "und"
 ROWS_PER_PRODUCT = 64
 TASK_GROUPS = 64
+LEAST_LANDMARKS = 5  # of each language, or all its texts if it has fewer
 
 
 def gram_presence(texts: list[str]) -> np.ndarray:
@@ -69,13 +70,20 @@ class LanguageModel:
         return names, scores
 
 
+def landmark_rows(labels: list[str], landmarks: int) -> np.ndarray:
+    """Rows spread evenly over each language's texts; every language has its share of ``landmarks``, or a least number."""
+    names, language = np.unique(np.array(labels, object), return_inverse=True)
+    share = max(LEAST_LANDMARKS, -(-landmarks // len(names)))
+    of_each = (np.flatnonzero(language == i) for i in range(len(names)))
+    return np.sort(np.concatenate([rows[np.linspace(0, len(rows) - 1, min(share, len(rows))).astype(int)] for rows in of_each]))
+
+
 def fit(texts: list[str], labels: list[str], landmarks: int = 200, penalty: float = 1e-3) -> LanguageModel:
     """Kernel ridge regression on Nystroem features, one language against the rest."""
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.empty(0, np.int64), np.empty((0, 0), np.float32))
-    picked = np.unique(np.linspace(0, len(texts) - 1, min(landmarks, len(texts))).astype(int))
-    marks = gram_presence([texts[i] for i in picked])
+    marks = gram_presence([texts[i] for i in landmark_rows(labels, landmarks)])
     buckets = np.flatnonzero(marks.any(0))
     marks = marks[:, buckets].astype(np.float64)
     marks /= np.sqrt(marks.sum(1, keepdims=True)).clip(1)

@@ -199,6 +199,18 @@ def test_language_of_held_out_texts(spark, medium_dir):
     assert right >= 0.95 * n
 
 
+def test_a_rare_language_in_its_own_script():
+    rng = random.Random(4)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(30))
+    common = {"a": "abcdefg", "b": "efghijk", "c": "ijklmno", "d": "mnopqrs"}
+    rows = [(text(letters), name) for _ in range(300) for name, letters in common.items()]
+    for at in range(5):  # between the places of 200 evenly spread rows
+        rows.insert(3 + 240 * at, (text("αβγδεζη"), "rare"))
+    model = language.fit(*map(list, zip(*rows)))
+    assert model.predict([text("αβγδεζη") for _ in range(20)])[0] == ["rare"] * 20
+    assert model.predict([text(letters) for letters in common.values()])[0] == list(common)
+
+
 def test_quality_keeps_good_documents(spark, medium_dir):
     docs, labels = (spark.read.parquet(os.path.join(medium_dir, f"{t}.parquet")) for t in ("documents", "labels"))
     labels = labels.select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
