@@ -37,10 +37,12 @@ class ByteTokenizer:
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in special.items())]:
             self.sizes[i] = len(token)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str, special: bool = True) -> np.ndarray:
+        """Ids of a text; special tokens written out in it are themselves or, without ``special``, plain text."""
         try:
-            return self.fast.encode_to_numpy(text, allowed_special="all")
+            return self.fast.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
         except ValueError:  # very long runs of white space exceed its pattern matcher's stack
             slow = Tokenizer.from_str(self.definition)
             slow.no_truncation()
+            slow.encode_special_tokens = not special
             return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)

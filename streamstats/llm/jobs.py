@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.llm import bpe, exact_dedup, html_text, language, packing, quality, repeats, simhash, token_counts, topk
+from streamstats.llm import alignment, bpe, exact_dedup, html_text, language, notices, packing, quality, repeats, simhash, token_counts, topk
 from streamstats.sources.tables import read_table
 from streamstats.sources.workspace import run_folder
 
@@ -85,3 +85,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_size("_spans"), F.lit(0)).cast("bigint").alias("n_spans"),
         F.sha2(repeats.kept_bytes(F.col("text"), F.col("_spans")), 256).alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in every document, also slightly misspelt ones."""
+    return notices.notice_report(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the piece vocabulary align in every document."""
+    return alignment.align_tokens(read_table(spark, folder, "documents"))
