@@ -46,9 +46,9 @@ LETTERS = f"[^ \\r{BREAKS}]"
 # A text is encoded word by word, each with the white space before it, as no token
 # joins a letter to white space after it. Only a carriage return may be joined so.
 WORDS = re.compile(f"[ \\r{BREAKS}]*{LETTERS}+(?:\\r[ \\r{BREAKS}]*{LETTERS}*)*|[ \\r{BREAKS}]+")
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 STRETCH = 4096  # bytes that one place of the state vector merges
-MAX_KNOWN = 1_000_000  # tokens of words remembered between parts
+MAX_KNOWN = 500_000  # tokens of words remembered between parts
 
 PART = (
     "part bigint, doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstats.llm.staging import staged, with_row_keys
@@ -55,7 +55,7 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.name)
 
 
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: Column) -> DataFrame:
     """(id, digest of the text without white space, code points of the text), and columns ``more``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
@@ -97,7 +97,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     Returns doc_id, keep_id, group_size (rows of this batch with the text),
     kept, text_sha256.
     """
-    digests = with_row_keys(text_digests(docs, id_col, text_col))
+    digests, _ = with_row_keys(text_digests(docs, id_col, text_col))
     keepers, stay = _keepers(digests, index)
     # Both sides are shuffled here, so Spark splits a digest that holds many rows.
     rows = digests.join(keepers, "digest")
@@ -112,6 +112,6 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
 def kept_documents(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with all their columns."""
-    keyed = with_row_keys(docs)
-    _, stay = _keepers(text_digests(keyed, id_col, text_col, "_row"), index)
-    return keyed.join(stay, F.col("_row") == F.col("_stay"), "left_semi").drop("_row")
+    keyed, key = with_row_keys(docs)
+    _, stay = _keepers(text_digests(keyed, id_col, text_col, F.col(key).alias("_row")), index)
+    return keyed.join(stay.withColumnRenamed("_stay", key), key, "left_semi").drop(key)

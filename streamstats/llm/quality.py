@@ -209,6 +209,6 @@ def score_quality(
 
 def good_documents(docs: DataFrame, labels: DataFrame, host: Column, section: Column, id_col: str = "doc_id", **options) -> DataFrame:
     """The documents that are kept, with all their columns."""
-    keyed = with_row_keys(docs)
-    stay = score_quality(keyed, labels, host, section, id_col=id_col, key_col="_row", **options).filter("kept")
-    return keyed.join(stay.select(F.col("doc_id").alias("_stay")), F.col("_row") == F.col("_stay"), "left_semi").drop("_row")
+    keyed, key = with_row_keys(docs)
+    stay = score_quality(keyed, labels, host, section, id_col=id_col, key_col=key, **options).filter("kept")
+    return keyed.join(stay.select(F.col("doc_id").alias(key)), key, "left_semi").drop(key)

@@ -47,13 +47,15 @@ BYTES_PER_PART = 16 << 20  # texts whose runs a task holds at a time
 BYTES_PER_SHARD = 16 << 20
 OPEN_BYTES_PER_SHARD = 1 << 20
 SAMPLED_DOCUMENTS = 4000
-ROW_BITS = 31  # a place is the row's number and, in this many bits, an offset in its text
+ANCHOR_RANGES = 16  # a shard is settled in this many parts, to hold less at a time
 LAST_ID = 2**63 - 1
 BASE = np.uint64(6364136223846793005)
-BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+# Two independent values for each byte: anchors are hashed with one, runs with the other.
+BYTE_VALUES, RUN_VALUES = np.random.default_rng(7).integers(1, 2**63, (2, 256), dtype=np.uint64)
 
-# A run of windows: its anchor's hash, its own hash, and where it lies.
-RUN = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("first", "<i8"), ("last", "<i8")])
+# A run of windows: its anchor's hash, its own hash, and where it lies: the id and
+# the key of its row, and its first and last window in the row's text.
+RUN = np.dtype([("anchor", "<u8"), ("run", "<u8"), ("doc", "<i8"), ("row", "<i8"), ("first", "<i4"), ("last", "<i4")])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -87,16 +89,16 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:n], values[width - size : width - size + n])
 
 
-def _slices(docs: Iterator[tuple[int, int, bytes]], width: int) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Group texts, long ones in overlapping parts, into slices of bounded size."""
+def _slices(docs: Iterator[tuple[int, int, bytes]], width: int) -> Iterator[list[tuple[int, int, int, bytes]]]:
+    """Group texts, long ones in overlapping parts, into slices of bounded size: (id, row, start, part)."""
     group, size = [], 0
-    for doc, start, text in docs:
+    for doc, row, text in docs:
         for at in range(0, len(text) - width + 1, SLICE // 2):
             part = text[at : at + SLICE // 2 + width - 1]
             if size + len(part) > SLICE:
                 yield group
                 group, size = [], 0
-            group.append((doc, start + at, part))
+            group.append((doc, row, at, part))
             size += len(part)
     if group:
         yield group
@@ -106,10 +108,10 @@ def anchored_runs(docs: Iterator[tuple[int, int, bytes]], width: int, crowded: n
     """The runs of all windows of some texts; windows of crowded anchors are runs of their own."""
     found = [np.empty(0, RUN)]
     for group in _slices(docs, width):
-        sizes = np.array([len(part) for _, _, part in group])
+        sizes = np.array([len(part) for *_, part in group])
         bases = np.cumsum(sizes) - sizes
-        values = BYTE_VALUES[np.frombuffer(b"".join(part for _, _, part in group), np.uint8)]
-        windows = window_hashes(values, width)
+        letters = np.frombuffer(b"".join(part for *_, part in group), np.uint8)
+        windows, values = window_hashes(RUN_VALUES[letters], width), BYTE_VALUES[letters]
         anchors = _mixed(window_hashes(values, ANCHOR))
         place = (_smallest(anchors & ~PLACE | np.arange(len(anchors), dtype=np.uint64), width - ANCHOR + 1) & PLACE).astype(np.int64)
         # No window reaches into the next text.
@@ -121,7 +123,7 @@ def anchored_runs(docs: Iterator[tuple[int, int, bytes]], width: int, crowded: n
         opens = np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])]
         if len(crowded):
             alone = crowded[np.minimum(np.searchsorted(crowded, anchor), len(crowded) - 1)] == anchor
-            anchor = np.where(alone, _mixed(windows[start]), anchor)
+            anchor = np.where(alone, _mixed(window_hashes(values, width)[start]), anchor)
             opens |= alone
         first = np.flatnonzero(opens)
         last = np.r_[first[1:], len(start)] - 1
@@ -130,8 +132,9 @@ def anchored_runs(docs: Iterator[tuple[int, int, bytes]], width: int, crowded: n
         with np.errstate(over="ignore"):
             shape = ((place - start)[first] << 20 | last - first).astype(np.uint64)
             runs["run"] = _mixed(_mixed(windows[start[first]]) * np.uint64(3) + _mixed(windows[start[last]] + np.uint64(7)) + shape)
-        offset = np.array([at for _, at, _ in group]) - bases
-        runs["doc"] = np.array([doc for doc, _, _ in group])[text[first]]
+        doc, row, offset = np.array([places for *places, _ in group], np.int64).T
+        offset = offset - bases
+        runs["doc"], runs["row"] = doc[text[first]], row[text[first]]
         runs["first"] = start[first] + offset[text[first]]
         runs["last"] = start[last] + offset[text[first]]
         found.append(runs)
@@ -140,17 +143,17 @@ def anchored_runs(docs: Iterator[tuple[int, int, bytes]], width: int, crowded: n
 
 def _settled(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The earliest of each set of equal runs, sorted by anchor; and the others, which go."""
-    runs = runs[np.lexsort((runs["first"], runs["doc"], runs["run"], runs["anchor"]))]
+    runs = runs[np.lexsort((runs["first"], runs["row"], runs["doc"], runs["run"], runs["anchor"]))]
     new = np.r_[True, (runs["anchor"][1:] != runs["anchor"][:-1]) | (runs["run"][1:] != runs["run"][:-1])][: len(runs)]
     earliest = runs[np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))]
-    later = (runs["doc"] != earliest["doc"]) | (runs["first"] != earliest["first"])
+    later = (runs["row"] != earliest["row"]) | (runs["first"] != earliest["first"])
     return runs[new], runs[later]
 
 
 def _united(runs: np.ndarray) -> np.ndarray:
-    """Runs that go, with neighbouring ones of a document as one."""
-    runs = runs[np.lexsort((runs["first"], runs["doc"]))]
-    new = np.r_[True, (runs["doc"][1:] != runs["doc"][:-1]) | (runs["first"][1:] > runs["last"][:-1] + 1)][: len(runs)]
+    """Runs that go, with neighbouring ones of a row as one."""
+    runs = runs[np.lexsort((runs["first"], runs["row"]))]
+    new = np.r_[True, (runs["row"][1:] != runs["row"][:-1]) | (runs["first"][1:] > runs["last"][:-1] + 1)][: len(runs)]
     united = runs[new]
     if len(runs):
         united["last"] = np.maximum.reduceat(runs["last"], np.flatnonzero(new))
@@ -159,24 +162,24 @@ def _united(runs: np.ndarray) -> np.ndarray:
 
 def _packed(runs: np.ndarray) -> bytes:
     """Runs in document order, as hashes and compressed differences of places."""
-    places = np.stack([np.diff(runs["doc"], prepend=0), np.diff(runs["first"], prepend=0), runs["last"] - runs["first"]])
+    places = np.stack([np.diff(runs[x].astype(np.int64), prepend=0) for x in ("doc", "row", "first")] + [runs["last"] - runs["first"]])
     return runs["anchor"].tobytes() + runs["run"].tobytes() + zlib.compress(places.astype("<i8").tobytes(), 1)
 
 
-def _unpacked(data: bytes, n: int) -> np.ndarray:
-    runs = np.empty(n, RUN)
+def _unpacked(data: bytes, runs: np.ndarray) -> None:
+    """Put what ``_packed`` made into ``runs``."""
+    n = len(runs)
     runs["anchor"], runs["run"] = np.frombuffer(data, "<u8", 2 * n).reshape(2, n)
-    doc, first, span = np.frombuffer(zlib.decompress(data[16 * n :]), "<i8").reshape(3, n)
-    runs["doc"], runs["first"] = np.cumsum(doc), np.cumsum(first)
+    doc, row, first, span = np.frombuffer(zlib.decompress(memoryview(data)[16 * n :]), "<i8").reshape(4, n)
+    runs["doc"], runs["row"], runs["first"] = np.cumsum(doc), np.cumsum(row), np.cumsum(first)
     runs["last"] = runs["first"] + span
-    return runs
 
 
 def _spans(runs: np.ndarray, is_open: bool) -> pd.DataFrame:
-    return pd.DataFrame({"doc": runs["doc"], "first": runs["first"], "last": runs["last"], "anchor": runs["anchor"].view(np.int64), "is_open": is_open})
+    return pd.DataFrame({"row": runs["row"], "doc": runs["doc"], "first": runs["first"], "last": runs["last"], "anchor": runs["anchor"].view(np.int64), "is_open": is_open})
 
 
-SPANS = "doc bigint, first bigint, last bigint, anchor bigint, is_open boolean"
+SPANS = "row bigint, doc bigint, first int, last int, anchor bigint, is_open boolean"
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple[int, int, bytes]]]:
@@ -184,7 +187,7 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple[int, int,
     for batch in batches:
         part = np.cumsum(batch["text"].map(len).to_numpy(np.int64)) // BYTES_PER_PART
         for _, docs in batch.groupby(part, sort=False):
-            yield ((doc, row << ROW_BITS, bytes(text)) for doc, row, text in zip(docs["doc"], docs["row"], docs["text"]))
+            yield zip(docs["doc"], docs["row"], map(bytes, docs["text"]))
 
 
 def crowded_anchors(rows: DataFrame, n_docs: int, width: int) -> np.ndarray:
@@ -203,8 +206,8 @@ def crowded_anchors(rows: DataFrame, n_docs: int, width: int) -> np.ndarray:
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
-def equal_windows(texts: list[bytes], docs: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, offset) of every window that also occurs earlier, by document and place."""
+def equal_windows(texts: list[bytes], docs: np.ndarray, rows: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, offset) of every window that also occurs earlier, by document, row and place."""
     letters, starts = joined(texts)
     order = suffix_array(letters, max(map(len, texts)))
     common = permuted_common_prefixes(letters, order, width)
@@ -213,23 +216,23 @@ def equal_windows(texts: list[bytes], docs: np.ndarray, firsts: np.ndarray, widt
     order, group = order[shared], group[shared]
     number = np.searchsorted(starts, order, side="right") - 1
     offset = order - starts[number]
-    doc, place = docs[number], firsts[number] + offset
-    by_group = np.lexsort((place, doc, group))
+    row, place = rows[number], firsts[number] + offset
+    by_group = np.lexsort((place, row, docs[number], group))
     new = np.r_[True, np.diff(group[by_group]) != 0][: len(group)]
     earliest = by_group[np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))]
-    later = by_group[(doc[by_group] != doc[earliest]) | (place[by_group] != place[earliest])]
+    later = by_group[(row[by_group] != row[earliest]) | (place[by_group] != place[earliest])]
     return number[later], offset[later]
 
 
-def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, key_col: str, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return row and spans (array of start, end in bytes) for documents with repeats.
 
-    ``docs`` has the number of every row in ``_row``. Spans are in order and do not touch.
+    ``key_col`` holds a key of every row. Spans are in order and do not touch.
     """
     if width <= ANCHOR:
         raise ValueError(f"windows must be longer than {ANCHOR} bytes")
     rows = docs.filter(F.octet_length(text_col) >= width).select(
-        F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST_ID)).alias("doc"), F.col("_row").alias("row"), F.col(text_col).cast("binary").alias("text")
+        F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST_ID)).alias("doc"), F.col(key_col).alias("row"), F.col(text_col).cast("binary").alias("text")
     )
     n_docs, n_bytes = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     crowded = crowded_anchors(rows, n_docs, width)
@@ -240,23 +243,32 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         for texts in _texts(batches):
             runs, gone = _settled(anchored_runs(texts, width, crowded))
             gone = _united(gone)
-            gone["anchor"] = _mixed((gone["first"] >> ROW_BITS).astype(np.uint64))  # needed no more; deals them out by row
+            gone["anchor"] = _mixed(gone["row"].astype(np.uint64))  # needed no more; deals them out by row
             for kind, part in (("filed", runs), ("gone", gone)):
                 shard = (part["anchor"] % np.uint64(shards)).astype(np.int64)
-                part = part[np.lexsort((part["first"], part["doc"], shard))]
+                part = part[np.lexsort((part["first"], part["row"], part["doc"], shard))]
                 cuts = np.r_[0, np.cumsum(np.bincount(shard, minlength=shards))]
                 full = np.flatnonzero(np.diff(cuts))
                 data = [_packed(part[cuts[i] : cuts[i + 1]]) for i in full]
                 yield pd.DataFrame({"shard": full, "kind": kind, "n": np.diff(cuts)[full], "data": data})
 
     def settle(shard: pd.DataFrame) -> pd.DataFrame:
-        parts = {"filed": [np.empty(0, RUN)], "gone": [np.empty(0, RUN)]}
-        for kind, n, data in zip(shard["kind"], shard["n"], shard["data"]):
-            parts[kind].append(_unpacked(bytes(data), n))
-        runs, gone = _settled(np.concatenate(parts["filed"]))
-        same = runs["anchor"][1:] == runs["anchor"][:-1]
-        is_open = np.r_[False, same] | np.r_[same, False] if len(runs) else np.zeros(0, bool)
-        return pd.concat([_spans(_united(np.concatenate([gone, *parts["gone"]])), False), _spans(runs[is_open], True)])
+        is_gone = (shard["kind"] == "gone").to_numpy()
+        held = {}
+        for gone in (False, True):
+            part = shard[is_gone == gone]
+            ends = np.cumsum(part["n"].to_numpy(np.int64))
+            held[gone] = np.empty(ends[-1] if len(ends) else 0, RUN)
+            for n, end, data in zip(part["n"], ends, part["data"]):
+                _unpacked(bytes(data), held[gone][end - n : end])
+        of_range = (held[False]["anchor"] // np.uint64(shards) % np.uint64(ANCHOR_RANGES)).astype(np.int8)
+        found = [_spans(_united(held.pop(True)), False)]
+        for i in range(ANCHOR_RANGES):
+            runs, gone = _settled(held[False][of_range == i])
+            same = runs["anchor"][1:] == runs["anchor"][:-1]
+            is_open = np.r_[False, same] | np.r_[same, False] if len(runs) else np.zeros(0, bool)
+            found += [_spans(_united(gone), False), _spans(runs[is_open], True)]
+        return pd.concat(found)
 
     spans = staged(
         rows.mapInPandas(filed, "shard bigint, kind string, n bigint, data binary").groupBy("shard").applyInPandas(settle, SPANS),
@@ -276,47 +288,42 @@ def repeated_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", te
         for batch in batches:
             found = []
             for doc, row, packed, runs in zip(batch["doc"], batch["row"], batch["text"], batch["runs"]):
-                start = row << ROW_BITS
                 text = unpack(bytes(packed))
-                for run in runs:
-                    first = run["first"]
-                    found.append((first, run["anchor"], doc, text[first - start : run["last"] - start + width]))
-            yield pd.DataFrame(found, columns=["first", "anchor", "doc", "text"])
+                found += [(row, run["first"], run["anchor"], doc, text[run["first"] : run["last"] + width]) for run in runs]
+            yield pd.DataFrame(found, columns=["row", "first", "anchor", "doc", "text"])
 
     def sort_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        docs, firsts = shard["doc"].to_numpy(np.int64), shard["first"].to_numpy(np.int64)
-        number, offset = equal_windows([bytes(t) for t in shard["text"]], docs, firsts, width)
+        rows, firsts = shard["row"].to_numpy(np.int64), shard["first"].to_numpy(np.int64)
+        number, offset = equal_windows([bytes(t) for t in shard["text"]], shard["doc"].to_numpy(np.int64), rows, firsts, width)
         order = np.lexsort((offset, number))
         number, offset = number[order], offset[order]
         opens = np.flatnonzero(np.r_[True, (np.diff(number) != 0) | (np.diff(offset) != 1)][: len(number)])
         ends = np.r_[opens[1:], len(number)] - 1 if len(opens) else opens
         first = firsts[number[opens]]
-        return pd.DataFrame({"doc": docs[number[opens]], "first": first + offset[opens], "last": first + offset[ends]})
+        return pd.DataFrame({"row": rows[number[opens]], "first": first + offset[opens], "last": first + offset[ends]})
 
-    of_row = spans.filter("is_open").groupBy(F.shiftright("first", ROW_BITS).alias("row")).agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    of_row = spans.filter("is_open").groupBy("row").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
     open_runs = (
         rows.select("doc", "row", compressed("text").alias("text"))
         .join(of_row, "row")
-        .mapInPandas(cut_out, "first bigint, anchor bigint, doc bigint, text binary")
+        .mapInPandas(cut_out, "row bigint, first int, anchor bigint, doc bigint, text binary")
         .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(open_shards)))
     )
-    equal = open_runs.groupBy("shard").applyInPandas(sort_shard, "doc bigint, first bigint, last bigint")
-    return _merged(spans.filter("not is_open").select("first", "last").union(equal.select("first", "last")), width)
+    equal = open_runs.groupBy("shard").applyInPandas(sort_shard, "row bigint, first int, last int")
+    return _merged(spans.filter("not is_open").select("row", "first", "last").union(equal), width)
 
 
 def _merged(runs: DataFrame, width: int) -> DataFrame:
     """Unite the bytes of each document's windows into spans."""
     span = "struct<start:bigint,end:bigint>"
     step = F.expr(
-        f"""aggregate(array_sort(collect_list(struct(first, last + {width} AS end))), CAST(array() AS array<{span}>),
+        f"""aggregate(array_sort(collect_list(struct(bigint(first) AS first, last + {width}L AS end))), CAST(array() AS array<{span}>),
         (done, x) -> CASE WHEN size(done) > 0 AND x.first <= element_at(done, -1).end
           THEN concat(slice(done, 1, size(done) - 1),
             array(named_struct('start', element_at(done, -1).start, 'end', greatest(element_at(done, -1).end, x.end))))
           ELSE concat(done, array(named_struct('start', x.first, 'end', x.end))) END)"""
     )
-    offset = lambda place: F.col(place).bitwiseAND(F.lit((1 << ROW_BITS) - 1)).alias(place)
-    places = runs.select(F.shiftright("first", ROW_BITS).alias("row"), offset("first"), offset("last"))
-    return places.groupBy("row").agg(step.alias("spans"))
+    return runs.groupBy("row").agg(step.alias("spans"))
 
 
 def _kept(text: str | None, spans) -> bytes:
@@ -327,19 +334,11 @@ def _kept(text: str | None, spans) -> bytes:
     return b"".join([*parts, data[at:]])
 
 
-def _numbered(keyed: DataFrame) -> DataFrame:
-    """Row keys as numbers without gaps: Spark puts the partition above the lower 33 bits of a key."""
-    part, at = F.shiftright("_row", 33), F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = dict(keyed.groupBy(part.alias("part")).agg(F.max(at) + 1).collect())
-    starts = np.cumsum([0, *(sizes.get(i, 0) for i in range(max(sizes, default=0)))])
-    return keyed.withColumn("_row", F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), part.cast("int")) + at)
-
-
-def with_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``_spans`` of repeated bytes, null where there are none."""
-    numbered = _numbered(with_row_keys(docs))
-    spans = repeated_spans(numbered, width, id_col, text_col).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
-    return numbered.join(spans, "_row", "left").drop("_row")
+def with_spans(docs: DataFrame, width: int = 100, id_col: str = "doc_id", text_col: str = "text", spans_col: str = "_spans") -> DataFrame:
+    """``docs`` with a column ``spans_col`` of repeated bytes, null where there are none."""
+    keyed, key = with_row_keys(docs)
+    spans = repeated_spans(keyed, key, width, id_col, text_col).select(F.col("row").alias(key), F.col("spans").alias(spans_col))
+    return keyed.join(spans, key, "left").drop(key)
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:

@@ -176,9 +176,9 @@ def near_duplicates(
 
 def one_per_component(docs: DataFrame, width: int = 3, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the smallest id of each component, with all its columns."""
-    keyed = with_row_keys(docs)
-    ids = keyed.select(F.col("_row").alias("doc_id"), F.col(id_col).cast("bigint").alias("_id"))
+    keyed, key = with_row_keys(docs)
+    ids = keyed.select(F.col(key).alias("doc_id"), F.col(id_col).cast("bigint").alias("_id"))
     rank = F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "doc_id")
-    found = near_duplicates(keyed, width, max_bits, "_row", text_col).join(ids, "doc_id")
-    stay = found.groupBy("component_id").agg(F.min(rank).alias("best")).select(F.col("best.doc_id").alias("_stay"))
-    return keyed.join(stay, F.col("_row") == F.col("_stay"), "left_semi").drop("_row")
+    found = near_duplicates(keyed, width, max_bits, key, text_col).join(ids, "doc_id")
+    stay = found.groupBy("component_id").agg(F.min(rank).alias("best")).select(F.col("best.doc_id").alias(key))
+    return keyed.join(stay, key, "left_semi").drop(key)

@@ -20,9 +20,18 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """``df`` with a key ``_row`` of its own for every row, also where ids repeat or are null.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a key of its own for every row, also where ids repeat or are null; and the key's column.
 
     The keys are written once, so every later read and retry sees the same.
     """
-    return staged(df.withColumn("_row", F.monotonically_increasing_id()), "row-keys")
+    key = free_name(df, "_row")
+    return staged(df.withColumn(key, F.monotonically_increasing_id()), "row-keys"), key

@@ -128,7 +128,7 @@ def test_rows_with_the_same_id_or_none_are_told_apart(spark, scratch_dir):
     rng = random.Random(5)
     text = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60))
     shared, own = text(), [text() for _ in range(4)]
-    twice = spark.createDataFrame([(1, own[0]), (1, own[0]), (1, own[1]), (None, own[2]), (None, own[2]), (None, own[3])], "doc_id bigint, text string")
+    twice = spark.createDataFrame([(1, own[0]), (1, own[0]), (1, own[1]), (None, own[2]), (None, own[2]), (None, own[3])], "doc_id bigint, text string").selectExpr("*", "'clash' AS _row", "'clash' AS _stay")
     expected = sorted(own)
     index = exact_dedup.DigestIndex(spark, "digests_twice", os.path.join(scratch_dir, "twice"), buckets=2)
     for _ in range(2):  # a batch that is run again changes nothing
@@ -136,7 +136,7 @@ def test_rows_with_the_same_id_or_none_are_told_apart(spark, scratch_dir):
         assert sum(r.kept for r in exact_dedup.deduplicate(twice, index).collect()) == 4
     assert sorted(r.text for r in simhash.one_per_component(twice).collect()) == expected
 
-    quoting = spark.createDataFrame([(i, shared + t) for i, t in zip((7, 7, None, None), own)], "doc_id bigint, text string")
+    quoting = spark.createDataFrame([(i, shared + t) for i, t in zip((7, 7, None, None), own)], "doc_id bigint, text string").withColumn("_row", F.lit("clash"))
     kept = [bytes(r.kept).decode() for r in repeats.with_spans(quoting).select(repeats.kept_bytes(F.col("text"), F.col("_spans")).alias("kept")).collect()]
     assert sum(k.startswith(shared) for k in kept) == 1 and sorted(k.removeprefix(shared) for k in kept) == expected
 
@@ -144,7 +144,7 @@ def test_rows_with_the_same_id_or_none_are_told_apart(spark, scratch_dir):
 def test_a_good_document_without_id_keeps_no_other(spark):
     good, bad = "plain useful words about the river and the town", "spam spam buy now cheap pills"  # made up for the test
     docs = [(i, good if i % 2 else bad) for i in range(200)] + [(None, good), (None, bad), (3, bad)]
-    docs = spark.createDataFrame(docs, "doc_id bigint, text string").withColumn("site", F.lit("s"))
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string").withColumn("site", F.lit("s")).withColumn("_row", F.lit("clash"))
     labels = spark.range(200).select(F.col("id").alias("doc_id"), (F.col("id") % 2 == 1).alias("good"))
     kept = quality.good_documents(docs, labels, F.col("site"), F.col("site")).collect()
     assert {r.text for r in kept} == {good} and len(kept) == 101
