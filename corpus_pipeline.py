@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from streamstats.llm import exact_dedup, packing, quality, repeats, simhash
 from streamstats.llm.jobs import new_digest_index, usable_labels
-from streamstats.llm.staging import staged
+from streamstats.llm.staging import free_name, staged
 from streamstats.sources.tables import read_table
 
 
@@ -32,12 +32,14 @@ def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut 100-byte strings that occur earlier; documents with nothing left are dropped."""
-    cut = repeats.with_spans(docs, width=100).withColumn(
-        "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(repeats.kept_text(F.col("text"), F.col("_spans")))
+    spans = free_name(docs, "_spans")
+    is_whole = F.col(spans).isNull()
+    cut = repeats.with_spans(docs, width=100, spans_col=spans).withColumn(
+        "text", F.when(is_whole, F.col("text")).otherwise(repeats.kept_text(F.col("text"), F.col(spans)))
     )
-    changed = {"n_chars": F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))}
+    changed = {"n_chars": F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))}
     cut = cut.withColumns({k: v.cast(docs.schema[k].dataType) for k, v in changed.items() if k in docs.columns})
-    return cut.filter("_spans is null or text <> ''").select(docs.columns)
+    return cut.filter(is_whole | (F.col("text") != "")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
