@@ -76,7 +76,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left without the 100-byte strings that occur earlier."""
-    docs = repeats.with_spans(read_table(spark, folder, "documents").select("doc_id", "text"), width=100)
+    docs = repeats.with_spans(read_table(spark, folder, "documents"), width=100)
     removed = F.aggregate("_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
     return docs.select(
         "doc_id",
