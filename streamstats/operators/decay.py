@@ -9,22 +9,26 @@ recurrence does in IEEE doubles; an infinite mean keeps the score infinite until
 a mean of the other sign turns it into NaN.
 
 All work is built-in window and aggregate expressions. Buckets are first reduced
-to one row per (key, bucket), so a hot key costs one row per bucket, not per
-record; the windows then share one shuffle by key.
+to one row per (key, bucket). A stretch of buckets then acts on a score like one
+pair (factor, sum): ``s <- factor*s + sum``, and two neighbouring stretches
+combine into one. So a key's history is worked on in blocks of time by different
+tasks, and only one pair per block is brought together by key. All weights are
+at most 1, so nothing overflows that the recurrence would not.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DECAY = 0.2  # c: the share of the old score forgotten at each new bucket
 
-# Running scores are built in blocks of this many buckets per key; within a
-# block, weights (1/r)^p stay below 1e100, so nothing overflows.
-BLOCK = 1024
+BLOCK = 1024  # buckets that a block of time has room for
 
 INF = float("inf")
+NAN_SEEN, HIGH_SEEN, LOW_SEEN = 1, 2, 4  # special means, as bits
 
 
 def bucket_means(df: DataFrame, key: str, bucket: Column, value: str, bucket_name: str = "bucket") -> DataFrame:
@@ -35,43 +39,66 @@ def bucket_means(df: DataFrame, key: str, bucket: Column, value: str, bucket_nam
     )
 
 
-def _special(mean: Column) -> dict[str, Column]:
-    return {
-        "_nan": F.isnan(mean).cast("int"),
-        "_pos": (mean == F.lit(INF)).cast("int"),
-        "_neg": (mean == F.lit(-INF)).cast("int"),
-    }
+def _in_blocks(means: DataFrame, bucket: str, mean: str, seconds: int) -> DataFrame:
+    """Add each bucket's block of time, its finite mean and the special one as a bit."""
+    m = F.col(mean)
+    special = F.when(F.isnan(m), NAN_SEEN).when(m == INF, HIGH_SEEN).when(m == -INF, LOW_SEEN).otherwise(0)
+    span = BLOCK * seconds * 1_000_000
+    return means.withColumns(
+        {
+            "_block": F.floor(F.unix_micros(F.col(bucket).cast("timestamp")) / span),
+            "_special": special,
+            "_sum": F.when(special == 0, m).otherwise(0.0),
+        }
+    )
 
 
-def _resolve(finite: Column, nan: Column, pos: Column, neg: Column) -> Column:
+def _resolve(finite: Column, special: Column) -> Column:
     """The recurrence's IEEE outcome given which special means were seen."""
+    seen = lambda bit: special.bitwiseAND(F.lit(bit)) > 0
     return (
-        F.when((nan > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
-        .when(pos > 0, F.lit(INF))
-        .when(neg > 0, F.lit(-INF))
+        F.when(seen(NAN_SEEN) | (seen(HIGH_SEEN) & seen(LOW_SEEN)), F.lit(float("nan")))
+        .when(seen(HIGH_SEEN), F.lit(INF))
+        .when(seen(LOW_SEEN), F.lit(-INF))
         .otherwise(finite)
     )
 
 
-def final_scores(means: DataFrame, key: str, bucket: str = "bucket", mean: str = "mean", decay: float = DECAY) -> DataFrame:
+def final_scores(
+    means: DataFrame, key: str, bucket: str = "bucket", mean: str = "mean", decay: float = DECAY, seconds: int = 2
+) -> DataFrame:
     """Score after each key's last bucket: (key, score, n, last_bucket).
 
-    ``age`` counts the key's later non-empty buckets; terms old enough for
-    ``r^age`` to underflow add exactly zero.
+    ``seconds`` is the least distance of two buckets. A block's score is damped by
+    the number of later buckets; terms old enough to underflow add exactly zero.
     """
-    r = 1.0 - decay
-    newest_first = Window.partitionBy(key).orderBy(F.col(bucket).desc())
-    aged = means.withColumn("_age", F.row_number().over(newest_first) - 1).withColumns(_special(F.col(mean)))
-    return aged.groupBy(key).agg(
-        _resolve(
-            F.sum(F.col(mean) * F.pow(F.lit(r), F.col("_age"))),
-            F.max("_nan"),
-            F.max("_pos"),
-            F.max("_neg"),
-        ).alias("score"),
-        F.count(F.lit(1)).alias("n"),
-        F.max(bucket).alias("last_bucket"),
+    r = F.lit(1.0 - decay)
+    newest_first = Window.partitionBy(key, "_block").orderBy(F.col(bucket).desc())
+    aged = _in_blocks(means, bucket, mean, seconds).withColumn("_age", F.row_number().over(newest_first) - 1)
+    blocks = aged.groupBy(key, "_block").agg(
+        F.sum(F.col("_sum") * F.pow(r, F.col("_age"))).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_or("_special").alias("_special"),
+        F.max(bucket).alias("_last"),
     )
+    later = Window.partitionBy(key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_later", F.coalesce(F.sum("_n").over(later), F.lit(0)))
+    return blocks.groupBy(key).agg(
+        _resolve(F.sum(F.col("_sum") * F.pow(r, F.col("_later"))), F.bit_or("_special")).alias("score"),
+        F.sum("_n").alias("n"),
+        F.max("_last").alias("last_bucket"),
+    )
+
+
+def _accumulated(pairs: DataFrame, by: list[str], order: str, most: int) -> DataFrame:
+    """Combine each row's (factor, sum) with those of the rows before it, at most ``most``, in doubling steps."""
+    before = Window.partitionBy(*by).orderBy(order)
+    step = 1
+    while step < most:
+        factor, total = F.lag("_factor", step, 1.0).over(before), F.lag("_sum", step, 0.0).over(before)
+        pairs = pairs.withColumns({"_sum": F.col("_sum") + F.col("_factor") * total, "_factor": F.col("_factor") * factor})
+        step *= 2
+    return pairs.withColumn("_special", F.bit_or("_special").over(before.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def running_scores(
@@ -80,59 +107,30 @@ def running_scores(
     bucket: str = "bucket",
     mean: str = "mean",
     decay: float = DECAY,
+    seconds: int = 2,
 ) -> DataFrame:
     """Every (key, bucket) row of ``means`` with ``score`` after that bucket.
 
-    Score after the key's bucket at position ``idx`` (0-based) in block
-    ``b = idx // BLOCK``, ``p = idx % BLOCK``:
-
-        within = r^p * sum_{q<=p in block b} m_q * (1/r)^q
-        score  = within + r^(p+1) * (score at the end of block b-1)
-
-    and the end of block b-1 is itself ``within`` at its last row plus a
-    carry damped by ``r^BLOCK`` (about 1e-99), which is below double precision
-    and dropped. The previous block's end is fetched with ``lag(.., BLOCK)``,
-    so every window runs on the same partitioning by key.
+    ``seconds`` is the least distance of two buckets. Scores are accumulated within
+    blocks of time, then over the blocks of a key, and what a block starts from is
+    added to its rows.
     """
-    r = 1.0 - decay
-    block = BLOCK
-    if r**block > 1e-30:
-        raise ValueError(f"decay {decay} is too weak for blocks of {block} buckets")
-    by_time = Window.partitionBy(key).orderBy(bucket)
-    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    df = means.withColumn("_idx", F.row_number().over(by_time) - 1)
-    df = df.withColumns(
-        {
-            "_blk": F.floor(F.col("_idx") / block),
-            "_p": F.pmod(F.col("_idx"), F.lit(block)),
-        }
-    )
-    in_block = Window.partitionBy(key, "_blk").orderBy("_idx").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    prefix = F.sum(F.col(mean) * F.pow(F.lit(1.0 / r), F.col("_p"))).over(in_block)
-    df = df.withColumn("_within", prefix * F.pow(F.lit(r), F.col("_p")))
-    block_end = F.max(F.when(F.col("_p") == block - 1, F.col("_within"))).over(
-        Window.partitionBy(key, "_blk")
-    )
-    df = df.withColumn("_end", block_end)
-    flags = _special(F.col(mean))
-    df = df.withColumns(flags).withColumns(
-        {
-            "_carry": F.lag("_end", block).over(by_time),
-            "_nan_seen": F.max("_nan").over(upto),
-            "_pos_seen": F.max("_pos").over(upto),
-            "_neg_seen": F.max("_neg").over(upto),
-        }
-    )
-    finite = F.col("_within") + F.coalesce(
-        F.col("_carry") * F.pow(F.lit(r), F.col("_p") + 1), F.lit(0.0)
-    )
-    score = _resolve(finite, F.col("_nan_seen"), F.col("_pos_seen"), F.col("_neg_seen"))
-    return df.withColumn("score", score).drop(
-        "_idx", "_blk", "_p", "_within", "_end", "_carry", "_nan", "_pos", "_neg",
-        "_nan_seen", "_pos_seen", "_neg_seen",
+    rows = _in_blocks(means, bucket, mean, seconds).withColumn("_factor", F.lit(1.0 - decay))
+    rows = _accumulated(rows, [key, "_block"], bucket, BLOCK)
+    last = F.max_by(F.struct("_factor", "_sum", "_special"), bucket)
+    blocks = rows.groupBy(key, "_block").agg(last.alias("_l")).select(key, "_block", "_l.*")
+    blocks = _accumulated(blocks, [key], "_block", math.ceil(1500 / -math.log(1.0 - decay)))  # the largest double is damped to 0 by then
+    following = Window.partitionBy(key).orderBy("_block")
+    starts = blocks.select(
+        F.col(key).alias("_key"),
+        F.lead("_block").over(following).alias("_next"),
+        F.col("_sum").alias("_start"),
+        F.col("_special").alias("_start_special"),
     )
+    rows = rows.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_next")), "left")
+    finite = F.col("_sum") + F.col("_factor") * F.coalesce("_start", F.lit(0.0))
+    score = _resolve(finite, F.col("_special").bitwiseOR(F.coalesce("_start_special", F.lit(0))))
+    return rows.select(*means.columns, score.alias("score"))
 
 
 def daily_snapshots(updates: DataFrame, key: str, bucket: str, day: Column, score: str = "score") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from streamstats.functions.parsing import (
     is_message_number,
+    parse_message_number,
     split_record,
     trim_spaces,
 )
@@ -68,7 +69,7 @@ def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
         {
             "listing_code": F.when(ok, F.get(F.col("_parts"), 0)),
             "neighborhood": F.when(ok, F.get(F.col("_parts"), 1)),
-            "price": F.when(ok, F.col("_price_text").try_cast("double")),
+            "price": F.when(ok, parse_message_number("_price_text")),
         }
     ).drop("_parts", "_price_text")
 

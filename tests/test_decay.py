@@ -91,3 +91,12 @@ def test_constant_price_tends_to_five_times(spark):
     means = spark.createDataFrame([("k", i, 7.0) for i in range(300)], "key string, bucket long, mean double")
     (row,) = decay.final_scores(means, "key").collect()
     assert row.score == pytest.approx(35.0)
+
+
+def test_a_huge_price_overflows_no_later_score(spark):
+    means = [10.0] * 1000 + [1e250] + [10.0] * 3500
+    df = spark.createDataFrame([("k", i, m) for i, m in enumerate(means)], "key string, bucket bigint, mean double")
+    expected = _fold(means)
+    got = {r.bucket: r.score for r in decay.running_scores(df, "key", seconds=1).collect()}
+    assert all(_same(got[i], s) for i, s in enumerate(expected)) and len(got) == len(means)
+    assert _same(decay.final_scores(df, "key", seconds=1).first().score, expected[-1])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamstats.functions.parsing import parse_message_number
 from streamstats.operators import features, regression
 from streamstats.operators.frequent import merge_summaries
+from streamstats.operators.records import decode_messages
 from streamstats.sources.csv import read_string_csv
 
 
@@ -37,6 +38,8 @@ def test_signed_specials_have_a_value_and_newlines_do_not(spark):
     values = spark.createDataFrame([("-nan",), ("-Infinity",), ("5\n",)], "v string").select(parse_message_number("v"))
     nan, low, broken = (row[0] for row in values.collect())
     assert nan != nan and low == float("-inf") and broken is None
+    rows = decode_messages(spark.createDataFrame([("L1,N1,-nan",), ("L1,N1,+NaN",), ("L1,N1,-Infinity",)], "value string")).collect()
+    assert all(r.reason is None and r.price is not None for r in rows)
 
 
 def test_empty_holdout_is_an_error(spark):
