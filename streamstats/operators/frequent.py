@@ -76,7 +76,13 @@ def frequent_item_lists(
 
     A group whose counts all cancel keeps its row with an empty list.
     """
-    counts = count_items(df, group, item)
+    return lists_of_counts(count_items(df, group, item), group, item, k, total, items)
+
+
+def lists_of_counts(
+    counts: DataFrame, group: Cols, item: str, k: int, total: str = "n_records", items: str = "items"
+) -> DataFrame:
+    """The same from counts ``n`` per (group, item)."""
     totals = counts.groupBy(*group).agg(F.sum("n").cast("long").alias(total))
     lists = summary_items(prune_counts(counts, group, item, "n", k), group, item, items)
     return totals.join(lists, on=list(group), how="left").select(
