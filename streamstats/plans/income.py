@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.operators import features, offers, records, regression
+from streamstats.operators import features, offers, records, refit, regression
 from streamstats.sources.tables import read_messages, read_neighborhoods, read_training_extract
-from streamstats.sources.workspace import checkpoint_root, run_folder
+from streamstats.sources.workspace import checkpoint_root, model_folder, run_folder
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0)
 
@@ -53,7 +53,7 @@ def tune_model_penalty(
     if best is None:
         raise ValueError("no year can be predicted from earlier years")
     model = regression.fit_ridge(samples, penalty=best.penalty)
-    regression.publish_model(model, model_dir or run_folder(spark, "rfd-model"))
+    regression.publish_model(model, model_dir or model_folder(spark, "income"))
     return errors.join(sizes, fits).select(
         *fits,
         "n_train",
@@ -87,3 +87,17 @@ def neighborhood_income_nowcast(spark: SparkSession, folder: str) -> DataFrame:
         F.col("last.rfd").alias("last_rfd"),
         (F.col("prediction") - F.col("last.rfd")).alias("change"),
     )
+
+
+def refit_model_yearly(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Add the extract's years to the income model one by one, each a new version.
+
+    Returns a row per year: its typed rows, all rows so far, slope, intercept and
+    error of the fit, and whether it is the current version. With a ``model_dir``
+    that holds earlier years, only new ones are read.
+    """
+    model_dir = model_dir or run_folder(spark, "yearly-income-model")
+    samples = features.typed_samples(read_training_extract(spark, folder), "year")
+    for (year,) in samples.select("year").distinct().orderBy("year").collect():
+        refit.add_year(spark, model_dir, year, samples.where(F.col("year") == year).drop("year"))
+    return refit.read_history(spark, model_dir)

@@ -21,7 +21,7 @@ from streamstats.sources.tables import (
     read_training_extract,
 )
 from streamstats.sources.console import show_preview
-from streamstats.sources.workspace import checkpoint_root, run_folder
+from streamstats.sources.workspace import checkpoint_root, model_folder, run_folder
 
 SPLIT_SEED = 42
 HOLDOUT_SHARE = 0.3
@@ -246,7 +246,7 @@ def rmse_by_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Type (quarantining rows that do not parse), split 70/30, fit on the
-    training share, publish the model, report.
+    training share, publish the model, report. The model replaces the current one.
 
     Returns one row (n_typed, n_rejected, n_train, n_test, rmse). Five hold-out
     predictions are shown on the console as a preview.
@@ -254,7 +254,7 @@ def train_rfd_model(spark: SparkSession, folder: str, model_dir: str | None = No
     samples_dir = run_folder(spark, "training-samples")
     features.write_typed(read_training_extract(spark, folder), samples_dir)
     split, model = _fit_on_training_share(spark, features.read_typed(spark, samples_dir))
-    regression.publish_model(model, model_dir or run_folder(spark, "rfd-model"))
+    regression.publish_model(model, model_dir or model_folder(spark, "income"))
     predictions = model.predict(split.where(F.col("holdout")))
     show_preview(predictions.select("neigh", "price", "prediction"), 5)
     n_rejected = features.read_typed_quarantine(spark, samples_dir, []).select(F.count(F.lit(1))).scalar()

@@ -36,6 +36,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def model_folder(spark: SparkSession, name: str) -> str:
+    """The folder that holds all versions of a model."""
+    return os.path.join(checkpoint_root(spark), "models", name)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder path for one run of ``job`` (not created yet)."""
     return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")

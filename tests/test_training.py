@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from compare import assert_same_rows, duckdb_frame
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from streamstats.operators import features, regression
+from streamstats.operators import features, refit, regression
+from streamstats.plans import income
 from streamstats.plans import training as plan
+from streamstats.sources.tables import read_training_extract
 
 ORACLES = [
     (plan.type_training_rows, plan.TYPED_SAMPLES_SQL),
@@ -118,3 +121,34 @@ def test_batch_scores_follow_the_model(spark, medium_dir):
 
 def test_training_quarantine_matches_sql(spark, medium_dir):
     assert_same_rows(plan.training_quarantine(spark, medium_dir), duckdb_frame(medium_dir, plan.TRAINING_QUARANTINE_SQL))
+
+
+def test_yearly_refits_equal_full_fits_and_can_be_rolled_back(spark, medium_dir, scratch_dir):
+    folder = scratch_dir + "/yearly"
+    rows = {r.year: r for r in income.refit_model_yearly(spark, medium_dir, folder).collect()}
+    samples = features.typed_samples(read_training_extract(spark, medium_dir), "year").cache()
+    assert [r.current for _, r in sorted(rows.items())] == [False] * (len(rows) - 1) + [True]
+    for year in (min(rows), max(rows)):
+        so_far = samples.where(F.col("year") <= year)
+        full = regression.fit_ridge(so_far)
+        assert (rows[year].slope, rows[year].intercept) == pytest.approx((full.slope, full.intercept))
+        error = regression.rmse(full.predict(so_far)).first()
+        assert (rows[year].n_rows, rows[year].rmse) == (error.n_test, pytest.approx(error.rmse))
+    newest = regression.load_latest_model(spark, folder)
+    assert newest.slope == pytest.approx(rows[max(rows)].slope)
+
+    assert income.refit_model_yearly(spark, medium_dir, folder).count() == len(rows)  # years added twice count once
+    first = sorted(name for name in os.listdir(folder) if name.startswith("v"))[0]
+    regression.make_current(spark, folder, first)
+    assert [r.year for r in refit.read_history(spark, folder).where("current").collect()] == [min(rows)]
+
+
+def test_a_year_that_cannot_be_fitted_is_kept_for_later(spark, scratch_dir):
+    one = spark.createDataFrame([("N1", 10.0, 90.0), ("N1", 20.0, 95.0)], "neigh string, price double, rfd double")
+    other = spark.createDataFrame([("N2", 15.0, 80.0), (None, 30.0, 99.0)], one.schema)
+    refit.add_year(spark, scratch_dir, "2020", one)
+    assert refit.read_history(spark, scratch_dir).collect() == [("2020", 2, 2, 1, None, None, None, False)]
+    refit.add_year(spark, scratch_dir, "2021", other)
+    full = regression.fit_ridge(one.union(other))
+    last = refit.read_history(spark, scratch_dir).where("current").first()
+    assert last[:4] == ("2021", 2, 4, 2) and last.slope == pytest.approx(full.slope)
