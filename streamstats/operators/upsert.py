@@ -1,91 +1,58 @@
-"""Running totals per key, upserted one day at a time, idempotently.
-
-The target is a folder of versions. Each merge reads the newest version, adds
-the day's counts to existing keys, inserts new keys, keeps absent keys, and
-writes the result as the next version, named by its sequence number and the day
-it merged. The days merged so far are therefore read from the version names:
-merging a day that is already listed changes nothing, so a retried or repeated
-daily job cannot double-count. Old versions stay for audit; nothing is deleted
-or overwritten in place, and a version counts only once its write committed.
+"""Running totals per key, to which each day's counts are merged once.
+
+A merge takes all days at once that were not merged before, and writes what they
+add up to; what is there already is not rewritten but for the occasional
+compaction of ``BatchTable``. The days of a merge are written first. If it fails
+between the two steps, the next one finishes it with the same days, so a retried
+or repeated job neither counts a day twice nor leaves one out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[str]:
-    """Version folder names in order; a version is complete once its totals committed."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    names = sorted(
-        s.getPath().getName()
-        for s in fs.listStatus(root)
-        if s.isDirectory() and s.getPath().getName().startswith("v")
+
+from streamstats.streaming.tables import BatchTable
+
+TOTALS = "key string, n_total bigint, first_day date, last_day date"
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(
+        F.sum("n_total").alias("n_total"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    if not complete_only:
-        return names
-    path = jvm.org.apache.hadoop.fs.Path
-    return [n for n in names if fs.exists(path(f"{table_dir.rstrip('/')}/{n}/_SUCCESS"))]
 
 
-def merged_days(spark: SparkSession, table_dir: str) -> set[str]:
-    """Days already merged into the totals (ISO dates)."""
-    return {name.split("_", 1)[1] for name in _versions(spark, table_dir)}
+def _totals(spark: SparkSession, table_dir: str) -> BatchTable:
+    return BatchTable(spark, os.path.join(table_dir, "totals"), TOTALS, _added_up)
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version, or None for an empty target."""
-    names = _versions(spark, table_dir)
-    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
+def _days(spark: SparkSession, table_dir: str) -> BatchTable:
+    return BatchTable(spark, os.path.join(table_dir, "days"), "day date")
 
 
-def _empty_totals(spark: SparkSession, key_type: T.DataType) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("key", key_type),
-            T.StructField("n_total", T.LongType()),
-            T.StructField("first_day", T.DateType()),
-            T.StructField("last_day", T.DateType()),
-        ]
-    )
-    return spark.createDataFrame([], schema)
-
-
-def read_totals(spark: SparkSession, table_dir: str, key_type: T.DataType = T.StringType()) -> DataFrame:
-    """The newest totals: (key, n_total, first_day, last_day)."""
-    path = latest_version(spark, table_dir)
-    return _empty_totals(spark, key_type) if path is None else spark.read.parquet(path)
-
-
-def merge_day(
-    spark: SparkSession,
-    table_dir: str,
-    day: str,
-    day_counts: DataFrame,
-    key: str = "key",
-    count: str = "n",
-) -> bool:
-    """Merge one day's (key, count) rows into the totals; False when already merged."""
-    if day in merged_days(spark, table_dir):
-        return False
-    totals = read_totals(spark, table_dir, day_counts.schema[key].dataType)
-    d = F.to_date(F.lit(day))
-    incoming = day_counts.select(F.col(key).alias("key"), F.col(count).cast("long").alias("_n"))
-    old: Column = F.coalesce(F.col("n_total"), F.lit(0))
-    seen = F.col("_n").isNotNull()
-    new_totals = totals.join(incoming, "key", "full_outer").select(
-        "key",
-        (old + F.coalesce(F.col("_n"), F.lit(0))).alias("n_total"),
-        F.when(seen, F.least(F.coalesce("first_day", d), d)).otherwise(F.col("first_day")).alias("first_day"),
-        F.when(seen, F.greatest(F.coalesce("last_day", d), d)).otherwise(F.col("last_day")).alias("last_day"),
-    )
-    number = len(_versions(spark, table_dir, complete_only=False)) + 1
-    new_totals.write.parquet(f"{table_dir.rstrip('/')}/v{number:08d}_{day}")
-    return True
+def merged_days(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Days whose counts are in the totals, or will be by the next merge."""
+    return _days(spark, table_dir).read()
+
+
+def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The totals: (key, n_total, first_day, last_day)."""
+    return _totals(spark, table_dir).read()
+
+
+def merge_days(spark: SparkSession, table_dir: str, counts: DataFrame, key: str = "key", count: str = "n") -> None:
+    """Merge (day, key, count) rows of all days that were not merged before."""
+    totals, days = _totals(spark, table_dir), _days(spark, table_dir)
+    while True:
+        number = totals.next_batch()
+        if not days.has(number):
+            new = counts.select("day").distinct().join(days.read(), "day", "left_anti")
+            if new.isEmpty():
+                return
+            days.add(number, new)
+        rows = counts.join(days.of_batch(number), "day")
+        day = F.col("day")
+        totals.add(number, rows.select(F.col(key).alias("key"), F.col(count).alias("n_total"), day.alias("first_day"), day.alias("last_day")))

@@ -11,7 +11,7 @@ from streamstats.operators import records, upsert
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.csv import append_csv, read_csv
 from streamstats.sources.tables import read_messages
-from streamstats.sources.workspace import run_folder
+from streamstats.sources.workspace import checkpoint_root, run_folder
 
 DECODED_CSV_SCHEMA = T.StructType(
     [T.StructField("neighborhood", T.StringType()), T.StructField("price", T.DoubleType())]
@@ -46,18 +46,11 @@ def append_decoded_csv(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_neighborhood_counts(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
     """Merge each arrival day's valid-offer counts into running totals per neighborhood.
 
-    Daily counts are computed in one pass and written once; each day is then
-    merged in order (a day already merged is skipped, so re-running the last
-    day leaves the totals unchanged).
+    All days are merged at once; those merged by an earlier run are skipped.
     """
+    checkpoint_root(spark)
     table_dir = table_dir or run_folder(spark, "neighborhood-totals")
     valid = records.valid_messages(read_messages(spark, folder))
-    daily = (
-        valid.groupBy(utc_day("append_ts").alias("day"), "neighborhood")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .checkpoint(eager=True)
-    )
-    days = sorted(r.day.isoformat() for r in daily.select("day").distinct().collect())
-    for day in days + days[-1:]:
-        upsert.merge_day(spark, table_dir, day, daily.where(F.col("day") == F.lit(day)), key="neighborhood")
+    daily = valid.groupBy(utc_day("append_ts").alias("day"), "neighborhood").agg(F.count(F.lit(1)).alias("n"))
+    upsert.merge_days(spark, table_dir, daily.checkpoint(), key="neighborhood")
     return upsert.read_totals(spark, table_dir).withColumnRenamed("key", "neighborhood")

@@ -22,7 +22,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm_value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, (np.floating, float)):
         v = float(v)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from streamstats.operators import quality, upsert
 from streamstats.sources.tables import MESSAGES_SCHEMA
 
@@ -40,15 +42,16 @@ def test_unknown_keys_and_fixable(spark):
     assert got == {" N0101": True, "n0202 ": True, "": False, "Sant Martí": False, "N1101": False}
 
 
-def test_upsert_ignores_a_half_written_version(spark, scratch_dir):
-    table = os.path.join(scratch_dir, "totals")
-    day1 = spark.createDataFrame([("A", 2), ("B", 1)], "neighborhood string, n long")
-    assert upsert.merge_day(spark, table, "2026-03-01", day1, key="neighborhood")
-    # A merge that died before committing leaves a version folder with no marker.
-    os.makedirs(os.path.join(table, "v00000002_2026-03-02"))
-    assert upsert.merged_days(spark, table) == {"2026-03-01"}
-    day2 = spark.createDataFrame([("A", 5)], "neighborhood string, n long")
-    assert upsert.merge_day(spark, table, "2026-03-02", day2, key="neighborhood")
-    assert not upsert.merge_day(spark, table, "2026-03-02", day2, key="neighborhood")
-    totals = {r.key: (r.n_total, str(r.first_day), str(r.last_day)) for r in upsert.read_totals(spark, table).collect()}
-    assert totals == {"A": (7, "2026-03-01", "2026-03-02"), "B": (1, "2026-03-01", "2026-03-01")}
+def test_totals_finish_a_merge_that_failed_half_way(spark, scratch_dir):
+    """Made-up counts; the first merge wrote its day and a part without its marker, then died."""
+    first, second = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
+    counts = spark.createDataFrame([(first, "A", 2), (first, "B", 1), (second, "A", 3)], "day date, neighborhood string, n long")
+    upsert._days(spark, scratch_dir).add(0, counts.where(F.col("day") == first).select("day").distinct())
+    half = os.path.join(scratch_dir, "totals", "000000000000-000000000000-dead")
+    counts.selectExpr("neighborhood AS key", "n AS n_total", "day AS first_day", "day AS last_day").write.parquet(half)
+    os.rename(os.path.join(half, "_SUCCESS"), os.path.join(half, "_half"))
+    for _ in range(2):
+        upsert.merge_days(spark, scratch_dir, counts, key="neighborhood")
+    assert {r.day for r in upsert.merged_days(spark, scratch_dir).collect()} == {first, second}
+    totals = {r.key: (r.n_total, r.first_day, r.last_day) for r in upsert.read_totals(spark, scratch_dir).collect()}
+    assert totals == {"A": (5, first, second), "B": (1, first, first)}

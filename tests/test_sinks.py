@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -46,8 +47,8 @@ def test_upsert_totals_and_idempotence(spark, medium_dir, scratch_dir):
     table = os.path.join(scratch_dir, "totals")
     got = sinks.upsert_neighborhood_counts(spark, medium_dir, table)
     assert_same_rows(got, duckdb_frame(medium_dir, sinks.RUNNING_TOTALS_SQL), rel=0.0, abs_tol=0.0)
-    day = spark.createDataFrame([("A", 5)], "neighborhood string, n long")
-    assert upsert.merge_day(spark, table, "2030-01-01", day, key="neighborhood")
-    assert not upsert.merge_day(spark, table, "2030-01-01", day, key="neighborhood")
+    day = spark.createDataFrame([(dt.date(2030, 1, 1), "A", 5)], "day date, neighborhood string, n long")
+    for _ in range(2):  # the second time changes nothing
+        upsert.merge_days(spark, table, day, key="neighborhood")
     totals = {r.key: r.n_total for r in upsert.read_totals(spark, table).collect()}
     assert totals["A"] == 5
