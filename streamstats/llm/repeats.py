@@ -41,11 +41,11 @@ from streamstats.llm.staging import staged, with_row_keys
 from streamstats.llm.suffix_array import joined, permuted_common_prefixes, suffix_array
 
 ANCHOR = 40
-SLICE = 1 << 19  # bytes whose windows are hashed at a time; positions take 20 bits
+SLICE = 1 << 17  # bytes whose windows are hashed at a time; positions take 20 bits
 PLACE = np.uint64((1 << 20) - 1)
 BYTES_PER_PART = 16 << 20  # texts whose runs a task holds at a time
 BYTES_PER_SHARD = 16 << 20
-OPEN_BYTES_PER_SHARD = 1 << 20
+OPEN_BYTES_PER_SHARD = 1 << 19
 SAMPLED_DOCUMENTS = 4000
 ANCHOR_RANGES = 16  # a shard is settled in this many parts, to hold less at a time
 LAST_ID = 2**63 - 1
