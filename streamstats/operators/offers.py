@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from streamstats.functions.parsing import TRAILING_COMMAS, trim_spaces
 from streamstats.functions.time import utc_hour
+from streamstats.operators.medians import medians
 from streamstats.sources.tables import MESSAGE_ID
 
 # Digits, plain or in groups of three with points, then one or two decimals.
@@ -141,11 +142,8 @@ def with_finite_price(valid: DataFrame) -> DataFrame:
 
 
 def median_prices(offers: DataFrame) -> DataFrame:
-    """(neighborhood, n_offers, median_price), exact; equal prices are counted before they meet."""
-    counts = offers.groupBy("neighborhood", "price").agg(F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("neighborhood").agg(
-        F.sum("n").alias("n_offers"), F.percentile("price", 0.5, F.col("n")).alias("median_price")
-    )
+    """(neighborhood, n_offers, median_price), exact."""
+    return medians(offers, ["neighborhood"], "price", "median_price", "n_offers")
 
 
 def price_outliers(valid: DataFrame, factor: float = 10.0) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamstats.functions.time import bucket_start, utc_day
-from streamstats.operators import frequent, records
+from streamstats.operators import frequent, records, summaries
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import read_messages, read_table
+from streamstats.sources.workspace import run_folder
 
 HEAVY_HITTER_COUNTERS = 2  # a window's candidates for at least half (k = 1/0.5)
 WINDOW_SECONDS = 20
+SUMMARY_COUNTERS = 1000  # listing codes that a stored summary holds
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,6 +263,28 @@ def reposted_listing_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return frequent.merge_summaries(src, ["day"], "listing_code", 1000, total="n_day")
 
 
+def store_listing_hours(spark: SparkSession, folder: str, table_dir: str) -> None:
+    """Store the hourly summaries of re-posted listing codes; an hour stored again is replaced."""
+    posts = _valid(spark, folder).where(F.col("listing_code") != "")
+    summaries.store_hours(posts, table_dir, "append_ts", "listing_code", SUMMARY_COUNTERS)
+
+
+def read_listing_periods(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The most re-posted listing codes of every day and week, from the stored hours alone."""
+    days = summaries.roll_up(summaries.read_hours(spark, table_dir), utc_day("start"), SUMMARY_COUNTERS)
+    weeks = summaries.roll_up(days, F.trunc("start", "week"), SUMMARY_COUNTERS)
+    periods = days.withColumn("period", F.lit("day")).unionByName(weeks.withColumn("period", F.lit("week")))
+    codes = periods.select("period", F.col("start").alias("period_start"), F.col("n_records").alias("n_period"), F.inline("items"))
+    return codes.select("period", "period_start", F.col("item").alias("listing_code"), "lower_bound", "n_period")
+
+
+def roll_up_listing_summaries(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Store the topic's hourly summaries, and report days and weeks from them."""
+    table_dir = table_dir or run_folder(spark, "listing-hours")
+    store_listing_hours(spark, folder, table_dir)
+    return read_listing_periods(spark, table_dir)
+
+
 def hourly_event_type_heavy_hitters(spark: SparkSession, folder: str) -> DataFrame:
     """Which event types dominate each hour of the event log (two counters)."""
     events = read_table(spark, folder, "events").where(

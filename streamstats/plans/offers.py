@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamstats.operators import offers, records
+from streamstats.operators import market, offers, records
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import MESSAGE_ID, read_messages, read_neighborhoods
 from streamstats.sources.workspace import checkpoint_root, run_folder
@@ -20,6 +20,29 @@ WHERE median_price > 0 AND (price > 10 * median_price OR price < median_price /
 """
 
 
+def registry_code_sql(text: str) -> str:
+    """The registry code that a text stands for: as a code, as a code in any case, as a name in any case."""
+    rules = (f"neigh_id = trim({text}, ' ')", f"lower(neigh_id) = lower(trim({text}, ' '))", f"lower(neigh_name) = lower(trim({text}, ' '))")
+    return f"coalesce({', '.join(f'(SELECT min(neigh_id) FROM neighborhoods WHERE {rule})' for rule in rules)})"
+
+
+DAILY_MARKET_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+known AS (SELECT name, {registry_code_sql('name')} AS neigh_id FROM (SELECT DISTINCT neighborhood AS name FROM valid)),
+posts AS (SELECT listing_code, CAST(timezone('UTC', append_ts) AS DATE) AS posted, k.neigh_id, price
+          FROM valid JOIN known k ON neighborhood = name
+          WHERE k.neigh_id IS NOT NULL AND listing_code <> '' AND isfinite(price)
+          QUALIFY row_number() OVER (PARTITION BY listing_code, posted
+                                     ORDER BY append_ts DESC, topic DESC, kafka_partition DESC, kafka_offset DESC) = 1),
+life AS (SELECT listing_code, min(posted) AS first_day, max(posted) AS last_day FROM posts GROUP BY 1),
+days AS (SELECT *, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM life)
+SELECT day, neigh_id, count(*) AS n_listings, count(*) FILTER (day = first_day) AS n_new,
+       count(*) FILTER (day = last_day) AS n_last, median(price) AS median_price
+FROM days d ASOF JOIN posts p ON d.listing_code = p.listing_code AND d.day >= p.posted
+GROUP BY day, neigh_id
+"""
+
+
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
     """Valid offers, written once for jobs that read them several times."""
     checkpoint_root(spark)
@@ -80,3 +103,13 @@ def stale_listing_report(spark: SparkSession, folder: str, days: int = 14) -> Da
 def price_outlier_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Offers priced more than ten times above or below their neighborhood's median."""
     return offers.price_outliers(_valid(spark, folder))
+
+
+def daily_market_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """What is on the market each day and neighborhood, written as a table with one folder per day."""
+    out = out_dir or run_folder(spark, "market-days")
+    valid = offers.with_finite_price(records.valid_messages(read_messages(spark, folder))).where("listing_code <> ''")
+    posts = offers.resolve_neighborhoods(valid, read_neighborhoods(spark, folder)).where("neigh_id is not null")
+    days = market.daily_market(posts)
+    days.repartition("day").write.partitionBy("day").parquet(out)
+    return spark.read.schema(days.schema).parquet(out).select(*days.columns)

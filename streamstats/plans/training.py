@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamstats.functions.time import utc_hour
 from streamstats.operators import features, records, regression
+from streamstats.operators.frequent import merge_counts
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
+from streamstats.sources.csv import append_csv, read_csv
 from streamstats.sources.tables import (
     MESSAGE_ID,
     TRAINING_COLUMNS,
@@ -25,6 +28,8 @@ from streamstats.sources.workspace import checkpoint_root, model_folder, run_fol
 
 SPLIT_SEED = 42
 HOLDOUT_SHARE = 0.3
+ROWS_AT_ONCE = 10_000  # equal rows that one row is expanded to
+PREDICTIONS_SCHEMA = T.StructType([T.StructField("neighborhood", T.StringType())] + [T.StructField(c, T.DoubleType()) for c in ("price", "rfd_pred")])
 
 # Typed samples, stated once for the SQL below.
 TYPED_SAMPLES_CTE = r"""
@@ -355,3 +360,30 @@ def untrained_registry_neighborhoods(spark: SparkSession, folder: str) -> DataFr
     return untrained.join(near, "neigh_id", "left").select(
         "neigh_id", "neigh_name", "district_name", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near")
     )
+
+
+def count_rows(rows: DataFrame, value: list[str], each: int = 1) -> DataFrame:
+    """Rows per distinct ``value``, a row counting ``each``."""
+    return rows.groupBy(*value).agg(F.sum(F.lit(each)).alias("n"))
+
+
+def add_missed_predictions(valid: DataFrame, model: regression.RidgeModel, out_dir: str) -> DataFrame:
+    """Append the predictions of valid offers that ``out_dir`` lacks, and return them once each with their number.
+
+    The folder holds CSV rows (neighborhood, price, rfd_pred) without an id, so
+    both sides are counted by value. What a stopped run left out, the next one finds.
+    """
+    spark = valid.sparkSession
+    checkpoint_root(spark)
+    value = ["neighborhood", "price"]
+    written = read_csv(spark, out_dir, PREDICTIONS_SCHEMA).withColumn("neighborhood", F.coalesce("neighborhood", F.lit("")))
+    both = merge_counts(count_rows(valid, value), count_rows(written, value, -1), value)
+    missing = model.predict(both.where("n > 0"), "neighborhood").select(
+        *value, F.col("n").alias("n_missing"), F.col("prediction").alias("rfd_pred")
+    )
+    missing = missing.checkpoint()  # read again once the folder has changed
+    parts = missing.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_missing") - 1, F.lit(ROWS_AT_ONCE).cast("bigint"))))
+    copies = F.least(F.col("n_missing") - F.col("_from"), F.lit(ROWS_AT_ONCE).cast("bigint")).cast("int")
+    rows = parts.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
+    append_csv(rows.select(*PREDICTIONS_SCHEMA.fieldNames()), out_dir)
+    return missing

@@ -67,8 +67,12 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
 
 
 def spark_frame(df) -> pd.DataFrame:
-    """Collect a Spark DataFrame."""
-    return df.toPandas()
+    """Collect a Spark DataFrame; whole numbers stay such in columns with nulls."""
+    got = df.toPandas()
+    for name, kind in df.dtypes:
+        if kind in ("int", "bigint") and got[name].isna().any():
+            got[name] = pd.Series([None if pd.isna(v) else int(v) for v in got[name]], dtype=object)
+    return got
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-6) -> None:
