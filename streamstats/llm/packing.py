@@ -11,6 +11,8 @@ that histogram:
 3. The actual pieces of a group take the places of its rounded size.
 4. What is left, and all small pieces, go where they fit best, longest first.
 
+Of plans with coarser and finer groups, the one with the fewest sequences is kept.
+
 The plan says for every length which ranks go to which sequences. Pieces are
 ranked within their length by a two-level count, so no task holds a length.
 
@@ -36,8 +38,8 @@ from streamstats.llm.bpe import read_definition
 from streamstats.llm.byte_tokens import ByteTokenizer
 from streamstats.llm.staging import staged
 
-LARGE_SHARE = 2.5  # pieces over two fifths of a sequence are large
-GROUPS = 64
+LARGE_OVER = (2, 3)  # pieces over a half, or over a third, of a sequence are large
+GROUPS = (64, 400)
 END_TOKEN = 0
 ROWS_PER_RANK_GROUP = 4096
 
@@ -82,46 +84,56 @@ class _Plan:
 def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Few-size packing: patterns (sizes x patterns) and how often to use each, not rounded.
 
-    Solves the linear relaxation by column generation: the best new pattern at
-    the current prices is a knapsack over the sequence's capacity.
+    Sizes ascend and are over a third of the capacity, so a sequence holds one or
+    two. Solves the linear relaxation by column generation: the best new pattern
+    is a size with the dearest one that fits beside it, at the current prices.
     """
     k = len(sizes)
+    fitting = np.searchsorted(sizes, capacity - sizes, side="right")  # so many sizes fit beside each
     basis = np.diag(capacity // sizes).astype(float)
+    inverse = np.linalg.inv(basis)
+    # Groups are equally large; slightly unequal demands keep the steps from standing still.
+    amount = inverse @ (demand + np.random.default_rng(0).random(k) / 100)
     for _ in range(40 * k):
-        inverse = np.linalg.inv(basis)
-        amount = inverse @ demand
-        price = np.ones(k) @ inverse
-        value, took = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-        for room in range(int(sizes.min()), capacity + 1):
-            gain = np.where(sizes <= room, price + value[room - np.minimum(sizes, room)], -1.0)
-            best = int(gain.argmax())
-            if gain[best] > value[room - 1] + 1e-12:
-                value[room], took[room] = gain[best], best
-            else:
-                value[room] = value[room - 1]
-        if value[capacity] <= 1 + 1e-7:
+        price = inverse.sum(0)
+        dearest = np.maximum.accumulate(np.append(0.0, price))
+        value = price + dearest[fitting]
+        size = int(value.argmax())
+        if value[size] <= 1 + 1e-7:
             break
-        pattern, room = np.zeros(k), capacity
-        while room > 0:
-            if took[room] < 0:
-                room -= 1
-            else:
-                pattern[took[room]] += 1
-                room -= int(sizes[took[room]])
+        pattern = np.zeros(k)
+        pattern[size] = 1
+        if dearest[fitting[size]] > 0:
+            pattern[price[: fitting[size]].argmax()] += 1
         step = inverse @ pattern
         ratio = np.where(step > 1e-9, np.maximum(amount, 0) / np.where(step > 1e-9, step, 1), np.inf)
-        basis[:, int(ratio.argmin())] = pattern
+        out = int(ratio.argmin())
+        basis[:, out] = pattern
+        amount -= ratio[out] * step
+        amount[out] = ratio[out]
+        row = inverse[out] / step[out]
+        inverse -= np.outer(step, row)
+        inverse[out] = row
     return basis.astype(int), np.maximum(np.linalg.solve(basis, demand), 0)
 
 
-def plan_packing(lengths: np.ndarray, counts: np.ndarray, capacity: int, groups: int = GROUPS) -> _Plan:
-    """Pack a histogram of lengths (ascending, 1 to ``capacity``)."""
+def plan_packing(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> _Plan:
+    """Pack a histogram of lengths (ascending, 1 to ``capacity``).
+
+    How fine the groups should be, and from what length on pieces are large,
+    depends on the lengths, so several plans are made and the tightest is kept.
+    """
+    plans = [_grouped_plan(lengths, counts, capacity, over, groups) for over in LARGE_OVER for groups in GROUPS]
+    return min(plans, key=lambda plan: plan.sequences)
+
+
+def _grouped_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int, over: int, groups: int) -> _Plan:
     plan = _Plan(capacity)
     left = dict(zip(lengths.tolist(), counts.tolist()))
     if left.get(capacity):  # full pieces fill a sequence each
         plan.place(capacity, plan.open(left[capacity]), 1, 0)
         left[capacity] = 0
-    large = [n for n in sorted(left, reverse=True) if n * LARGE_SHARE > capacity and left[n]]
+    large = [n for n in sorted(left, reverse=True) if n * over > capacity and left[n]]
     total = sum(left[n] for n in large)
     if total:
         # Equal-cardinality groups: the stock of a group is its lengths with counts, longest first.
@@ -137,8 +149,8 @@ def plan_packing(lengths: np.ndarray, counts: np.ndarray, capacity: int, groups:
                 stock[-1].append([length, use])
                 n, space = n - use, space - use
         by_size: dict[int, list[list[int]]] = defaultdict(list)
-        for group in stock:
-            by_size[group[0][0]] += group
+        for group in reversed(stock):
+            by_size[group[0][0]] = group + by_size[group[0][0]]
         sizes = np.array(list(by_size))
         demand = np.array([sum(n for _, n in group) for group in by_size.values()], float)
         patterns, amounts = configurations(sizes, demand, capacity)
