@@ -45,14 +45,17 @@ SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog form me
 # Class names and ids that mark what surrounds an article: whole names made of
 # these words, so that "cookie-notice" is one and "no-sidebar" or "related-work" is not.
 COMMENTS = r"(?:comments?|disqus)"
-PLACE = r"(?:site|page|main|primary|secondary|top|bottom|left|right|mobile)"
+PLACE = r"(?:site|page|main|primary|secondary|top|bottom|left|right|mobile|article|gdpr|google|post|privacy|reader|user)"
 SURROUNDING = (
     rf"(?:ads?|advert\w*|banner|breadcrumbs?|{COMMENTS}|consent|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notice|popup|promo|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)"
 )
-HOLDER = r"(?:area|bar|box|buttons?|container|icons|links|list|posts|section|thread|wrap|wrapper|\d+)"
+HOLDER = r"(?:area|bar|box|buttons?|container|icons|links|list|posts|section|slot|thread|unit|wrap|wrapper|\d+)"
 SKIPPED_NAME = re.compile(rf"(?:{PLACE}[_-]+)*{SURROUNDING}(?:[_-]+(?:{SURROUNDING}|{HOLDER}))*", re.IGNORECASE)
-COMMENTS_NAME = re.compile(rf"{COMMENTS}(?:[_-]+{HOLDER})*", re.IGNORECASE)
+COMMENTS_NAME = re.compile(rf"(?:{PLACE}[_-]+)*{COMMENTS}(?:[_-]+{HOLDER})*", re.IGNORECASE)
+# Outside an article only: "page-header" and "post-header" may hold its title.
+HEADER_NAME = re.compile(r"(?:(?:global|site|top)[_-]+)?header", re.IGNORECASE)
+COPYRIGHT_LINE = re.compile(r"(?:copyright\s*)?(?:©|\(c\))\s*\d{4}\b|copyright\s+\d{4}\b", re.IGNORECASE)
 UNNAMED_TAGS = ARTICLE_TAGS | frozenset("html body h1 h2 h3 h4 h5 h6".split())
 SEPARATORS = " \t\r\n|/·•»›-"  # between the links of a menu
 SMOOTHING = 1.0  # standard deviation of the Gaussian, in lines
@@ -118,7 +121,8 @@ class _Page(HTMLParser):
             return TEXTLESS
         if tag in SURE_TAGS:
             return SURELY_AROUND
-        if tag in SKIPPED_TAGS or tag == "header" and not any(self.n_open[name] for name in ARTICLE_TAGS):
+        in_article = any(self.n_open[name] for name in ARTICLE_TAGS)
+        if tag in SKIPPED_TAGS or tag == "header" and not in_article:
             return AROUND
         if not attrs or tag in ("html", "body"):
             return PLAIN
@@ -126,6 +130,8 @@ class _Page(HTMLParser):
         names = [] if tag in UNNAMED_TAGS else f"{found.get('class') or ''} {found.get('id') or ''}".split()
         if any(map(COMMENTS_NAME.fullmatch, names)):
             return SURELY_AROUND
+        if not in_article and any(map(HEADER_NAME.fullmatch, names)):
+            return AROUND
         return AROUND if "hidden" in found or found.get("role") in SKIPPED_ROLES or any(map(SKIPPED_NAME.fullmatch, names)) else PLAIN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -282,6 +288,8 @@ def main_text(html: str | None) -> str:
         text = " ".join("".join(parts).split())
         if text:
             lines.append((text, sum(plain), page.line_tags[line - 1], elements[0]))
+    if len(lines) > 1 and COPYRIGHT_LINE.match(lines[-1][0]):
+        lines.pop()  # the page's closing notice
     if not lines:
         return ""
     texts, plain, tags, elements = zip(*lines)
