@@ -6,10 +6,13 @@ segment is decoded to the index of its codeword, and, where it lies three flips
 away, also to the five codewords at four flips. Two segments that differ in at
 most one bit then always share the nearest codeword of either one.
 
-Three differing bits spread over three segments leave at least two segments
-with at most one error each, so pairs of segments are the join keys: a row is
-filed under (nearest codeword of one segment, all near codewords of the next)
-and looked up the other way round. Every candidate is verified on all 64 bits.
+Three differing bits spread over three segments in one of two ways. Either one
+segment is equal and another differs in at most one bit: the key is the equal one
+with the codeword of the other. Or each segment differs in one bit: the key is the
+codewords of two with the half of the third that is equal. Keys so hold 33 bits or
+more, and few fingerprints share one by chance in a corpus of billions. A row is
+filed under nearest codewords and looked up under all near ones. Every candidate
+is verified on all 64 bits.
 
 Defined results: a null text counts as empty; texts without a word have
 fingerprint zero and are linked like any other; equal texts share a fingerprint
@@ -20,7 +23,7 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -33,6 +36,7 @@ from streamstats.llm.staging import staged, with_row_keys
 
 HASH_SEED = 42
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # (first bit, bits)
+HALF = 10  # bits in the lower half of the last segment
 GOLAY_GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 MAX_BITS = 3
 
@@ -119,30 +123,37 @@ def lookup_keys(prints: DataFrame) -> DataFrame:
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = batch["fp"].to_numpy(np.int64).view(np.uint64)
-            near = [
-                codeword_indices(((bits >> np.uint64(at)) & np.uint64((1 << n) - 1)).astype(np.int64), tables)
-                for at, n in SEGMENTS
-            ]
+            parts = [((bits >> np.uint64(at)) & np.uint64((1 << n) - 1)).astype(np.int64)[:, None] for at, n in SEGMENTS]
+            near = [codeword_indices(part[:, 0], tables) for part in parts]
             rows, keys, filed = [], [], []
-            for pair, (a, b) in enumerate(((0, 1), (1, 2), (2, 0))):
-                one_a, one_b = near[a][:, :1], near[b][:, :1]
-                for is_filed, left, right in ((True, one_a, near[b]), (False, near[a], one_b)):
-                    key = np.where((left < 0) | (right < 0), -1, (pair << 24) | (left << 12) | right)
-                    at, _ = np.nonzero(key >= 0)
-                    rows.append(at)
-                    keys.append(key[key >= 0])
-                    filed.append(np.full(len(at), is_filed))
+
+            def add(kind: int, is_filed: bool, *fields: np.ndarray) -> None:
+                """Keys of a kind from 12-bit codeword indices and a segment or half of one last."""
+                key, known = np.int64(kind), True
+                for field, width in zip(fields, [12] * (len(fields) - 1) + [22]):
+                    key, known = key << width | field, known & (field >= 0)
+                at, _ = np.nonzero(known)
+                rows.append(at)
+                keys.append(key[known])
+                filed.append(np.full(len(at), is_filed))
+
+            for kind, (equal, other) in enumerate(permutations(range(3), 2)):
+                add(kind, True, near[other][:, :1], parts[equal])
+                add(kind, False, near[other], parts[equal])
+            for kind, half in enumerate((parts[2] >> HALF, parts[2] & ((1 << HALF) - 1)), start=6):
+                add(kind, True, near[0][:, :1], near[1], half)
+                add(kind, False, near[0], near[1][:, :1], half)
             at = np.concatenate(rows)
             yield pd.DataFrame(
                 {
-                    "key": np.concatenate(keys).astype(np.int32),
+                    "key": np.concatenate(keys),
                     "filed": np.concatenate(filed),
                     "node": batch["node"].to_numpy()[at],
                     "fp": batch["fp"].to_numpy()[at],
                 }
             )
 
-    return prints.select("node", "fp").mapInPandas(keyed, "key int, filed boolean, node bigint, fp bigint")
+    return prints.select("node", "fp").mapInPandas(keyed, "key bigint, filed boolean, node bigint, fp bigint")
 
 
 def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
