@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from streamstats.operators import records
-from streamstats.plans import decay, frequent, messages, training
+from streamstats.plans import decay, frequent, income, messages, training
 from streamstats.streaming.sources import kafka_options
 
 BATCH_JOBS = [
@@ -26,6 +26,8 @@ BATCH_JOBS = [
     training.price_drift_vs_training,
 ]
 
+DECODING_JOBS = [income.neighborhood_income_nowcast]
+
 
 def _plan(df) -> str:
     """The executed plan; after a run, only AQE's final plan (not the initial one)."""
@@ -52,6 +54,14 @@ def test_deduplication_is_one_shuffle_without_a_sort(spark, small_dir):
     assert "Sort" not in plan
 
 
+@pytest.mark.parametrize("job", DECODING_JOBS, ids=[j.__name__ for j in DECODING_JOBS])
+def test_filters_on_decoded_fields_do_not_decode_again(spark, small_dir, job):
+    df = job(spark, small_dir)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    messages_read = plan.count("regexp_replace(value")
+    assert messages_read and messages_read == plan.count("Generate inline")
+
+
 def test_pruning_uses_group_limits(spark, small_dir):
     df = frequent.hourly_heavy_hitters(spark, small_dir)
     df.collect()
