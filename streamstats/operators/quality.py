@@ -60,30 +60,46 @@ def daily_reject_summary(messages: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Per topic partition: offset range, records present, offsets and runs missing.
 
-    A run of missing offsets ends just before a present offset whose predecessor
-    is absent; every such offset except the partition's smallest closes one gap.
-    The predecessor test is an anti-join on the full record id, so the work
-    spreads over all offsets instead of one task per topic partition.
+    Offsets are kept as bits, 64 to a word, and combined before the shuffle, so
+    copies vanish and a long history stays small. A run of present offsets starts
+    at every bit whose predecessor is not set; all runs but a partition's first
+    close one gap. The last offset of a word is also passed on to the next word,
+    so no task needs the words of a whole partition.
     """
-    ids = messages.select(*MESSAGE_ID).repartition(*MESSAGE_ID).distinct()
-    successors = ids.select(*PARTITION_KEY, (F.col("kafka_offset") + 1).alias("kafka_offset"))
-    run_starts = (
-        ids.join(successors, on=MESSAGE_ID, how="left_anti")
-        .groupBy(*PARTITION_KEY)
-        .agg(F.count(F.lit(1)).alias("n_run_starts"))
-    )
-    bounds = ids.groupBy(*PARTITION_KEY).agg(
-        F.min("kafka_offset").alias("min_offset"),
-        F.max("kafka_offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("n_records"),
+    offset, passed_on = F.col("kafka_offset"), F.col("_passed_on")
+    place = offset.bitwiseAND(F.lit(63))
+    words = F.when(place == 63, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    own = F.when(passed_on == 0, offset)
+    bit = F.when(passed_on == 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")))
+    present = (
+        messages.select(*PARTITION_KEY, "kafka_offset", F.explode(words).alias("_passed_on"))
+        .groupBy(*PARTITION_KEY, (F.shiftright(offset, 6) + passed_on).alias("_word"))
+        .agg(
+            F.bit_or(bit).alias("_bits"),
+            F.max(passed_on.cast("bigint")).alias("_before"),
+            F.min(own).alias("_min"),
+            F.max(own).alias("_max"),
+        )
+        .where("_bits is not null")
     )
-    return bounds.join(run_starts, on=PARTITION_KEY, how="left").select(
-        *PARTITION_KEY,
-        "min_offset",
-        "max_offset",
-        "n_records",
-        (F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_records")).alias("n_missing"),
-        (F.col("n_run_starts") - 1).alias("n_gaps"),
+    bits = F.col("_bits")
+    preceded = F.shiftleft(bits, 1).bitwiseOR(F.col("_before"))
+    return (
+        present.groupBy(*PARTITION_KEY)
+        .agg(
+            F.min("_min").alias("min_offset"),
+            F.max("_max").alias("max_offset"),
+            F.sum(F.bit_count(bits)).alias("n_records"),
+            F.sum(F.bit_count(bits.bitwiseAND(F.bitwise_not(preceded)))).alias("n_run_starts"),
+        )
+        .select(
+            *PARTITION_KEY,
+            "min_offset",
+            "max_offset",
+            "n_records",
+            (F.col("max_offset") - F.col("min_offset") + 1 - F.col("n_records")).alias("n_missing"),
+            (F.col("n_run_starts") - 1).alias("n_gaps"),
+        )
     )
 
 

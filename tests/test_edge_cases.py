@@ -33,6 +33,16 @@ def test_offset_gaps_on_odd_partitions(spark):
     assert (c.n_records, c.n_missing, c.n_gaps) == (4, 3, 3)
 
 
+def test_offset_gaps_in_long_histories(spark):
+    """Runs that cross or end at multiples of 64, from rows combined before one small shuffle."""
+    ids = [("t", 0, o) for o in [*range(60, 130), 191, 192, 256, 320, 321]]  # 130-190, 193-255 and 257-319 missing
+    gaps = quality.offset_gaps(_messages(spark, ids))
+    (a,) = gaps.collect()
+    assert (a.min_offset, a.max_offset, a.n_records, a.n_missing, a.n_gaps) == (60, 321, 75, 187, 3)
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Repartition" not in plan
+
+
 def test_unknown_keys_and_fixable(spark):
     registry = spark.createDataFrame([("N0101",), ("N0202",)], "neigh_id string")
     # Made-up neighborhood values as they might arrive on the topic.
