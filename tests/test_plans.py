@@ -26,7 +26,7 @@ BATCH_JOBS = [
     training.price_drift_vs_training,
 ]
 
-DECODING_JOBS = [income.neighborhood_income_nowcast, training.price_drift_vs_training]
+DECODING_JOBS = [income.neighborhood_income_nowcast, training.price_drift_vs_training, decay.district_daily_prices]
 
 
 def _plan(df) -> str:
