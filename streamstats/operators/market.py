@@ -12,36 +12,41 @@ from pyspark.sql import functions as F
 from streamstats.functions.time import utc_day
 from streamstats.operators.medians import medians
 from streamstats.sources.tables import MESSAGE_ID
+from streamstats.sources.workspace import checkpoint_root
 
 
-def listings_by_day(posts: DataFrame) -> DataFrame:
-    """Listings counted by (day, neigh_id, price): n_listings, n_new and n_last.
+def listing_stays(posts: DataFrame) -> DataFrame:
+    """Listings counted by the days since and until which they stay alike: neigh_id, price, since, until, is_new, is_last, n.
 
-    Posts are reduced to one row per listing and day first. Listings that stay
-    alike over the same days are counted before their days are written out.
+    Posts are reduced to one row per listing and day first.
     """
     latest = F.max_by(F.struct("neigh_id", "price"), F.struct("append_ts", *MESSAGE_ID))
     posted = posts.groupBy("listing_code", utc_day("append_ts").alias("since")).agg(latest.alias("offer"))
     by_day = Window.partitionBy("listing_code").orderBy("since")
+    following = F.lead("since").over(by_day)
     stays = posted.select(
         "offer.*",
         "since",
+        F.coalesce(F.date_sub(following, 1), F.col("since")).alias("until"),
         F.lag("since").over(by_day).isNull().alias("is_new"),
-        F.lead("since").over(by_day).alias("next"),
-    )
-    counts = stays.groupBy(*stays.columns).agg(F.count(F.lit(1)).alias("n"))
-    until = F.coalesce(F.date_sub("next", 1), F.col("since"))
-    days = counts.withColumn("day", F.explode(F.sequence("since", until)))
-    return days.groupBy("day", "neigh_id", "price").agg(
-        F.sum("n").alias("n_listings"),
-        F.sum(F.when(F.col("is_new") & (F.col("day") == F.col("since")), F.col("n")).otherwise(0)).alias("n_new"),
-        F.sum(F.when(F.col("next").isNull(), F.col("n")).otherwise(0)).alias("n_last"),
+        following.isNull().alias("is_last"),
     )
+    return stays.groupBy(*stays.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def daily_market(posts: DataFrame) -> DataFrame:
-    """Per (day, neigh_id): listings on the market, new ones, those seen for the last time, and the median price."""
-    listings, group = listings_by_day(posts), ["day", "neigh_id"]
-    counts = listings.groupBy(*group).agg(*[F.sum(c).alias(c) for c in ("n_listings", "n_new", "n_last")])
-    prices = medians(listings, group, "price", "median_price", weight=F.col("n_listings"))
+    """Per (day, neigh_id): listings on the market, new ones, those seen for the last time, and the median price.
+
+    The stays are kept, since counts and medians read them several times; their
+    days are written out only where rows are summed at once.
+    """
+    checkpoint_root(posts.sparkSession)
+    stays, group = listing_stays(posts).checkpoint(), ["day", "neigh_id"]
+    days = stays.withColumn("day", F.explode(F.sequence("since", "until")))
+    counts = days.groupBy(*group).agg(
+        F.sum("n").alias("n_listings"),
+        F.sum(F.when(F.col("is_new") & (F.col("day") == F.col("since")), F.col("n")).otherwise(0)).alias("n_new"),
+        F.sum(F.when(F.col("is_last"), F.col("n")).otherwise(0)).alias("n_last"),
+    )
+    prices = medians(days, group, "price", "median_price", weight=F.col("n"))
     return counts.join(prices.drop("n"), group)

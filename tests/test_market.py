@@ -47,6 +47,12 @@ def test_listings_stay_until_their_last_post(spark):
     }
 
 
+def test_daily_market_reduces_posts_once(spark):
+    posts = made_up(spark, [("A", "N1", 100.0, 1), ("B", "N1", 200.0, 30)]).withColumnRenamed("neighborhood", "neigh_id")
+    plan_text = market.daily_market(posts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "listing_code" not in plan_text  # counts and medians read the kept stays
+
+
 def test_daily_market_matches_sql(spark, medium_dir):
     assert_same_rows(plan.daily_market_snapshot(spark, medium_dir), duckdb_frame(medium_dir, plan.DAILY_MARKET_SQL))
 
