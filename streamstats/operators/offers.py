@@ -1,8 +1,8 @@
 """Clean-up, history and outliers of decoded offers.
 
 All functions take distinct records. A listing code or neighborhood may hold a
-large share of them, so sums are formed before rows meet, and a listing's
-history is cut by the hour and stitched at the hours' edges.
+large share of them, so sums are formed before rows meet, and the history of a listing
+with very many posts is cut by the hour and stitched at the hours' edges.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from streamstats.functions.parsing import TRAILING_COMMAS, trim_spaces
 from streamstats.functions.time import utc_hour
 from streamstats.operators.medians import medians
 from streamstats.sources.tables import MESSAGE_ID
+from streamstats.sources.workspace import checkpoint_root
 
 # Digits, plain or in groups of three with points, then one or two decimals.
 AMOUNT_PATTERN = r"^([0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:[.,]([0-9]{1,2}))?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
+MANY_POSTS = 1_000_000  # of one listing, above which its history is worked on by several tasks
+
 
 def resolve_neighborhoods(valid: DataFrame, registry: DataFrame) -> DataFrame:
     """Add neigh_id and district_id from the registry, null where nothing matches.
@@ -56,15 +59,46 @@ def repair_amounts(rejected: DataFrame) -> DataFrame:
     )
 
 
-def price_versions(valid: DataFrame) -> DataFrame:
+def price_versions(valid: DataFrame, many: int = MANY_POSTS) -> DataFrame:
     """Per listing, its runs of posts with the same neighborhood and price.
 
     Returns listing_code, version, neighborhood, price, n_posts, valid_from,
-    valid_to. ``valid`` is read several times. Windows span one listing's hour,
-    or one row per hour of a listing.
+    valid_to. ``valid`` is read several times. Listings with over ``many`` posts
+    are few, and their histories are cut by the hour.
     """
+    checkpoint_root(valid.sparkSession)
+    posts = valid.where("listing_code <> ''")
+    busy = posts.groupBy("listing_code").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > many).select("listing_code").checkpoint()
+    if busy.isEmpty():
+        return _versions(posts)
+    busy = F.broadcast(busy)
+    return _versions(posts.join(busy, "listing_code", "left_anti")).unionByName(_versions_by_hour(posts.join(busy, "listing_code", "left_semi")))
+
+
+def _versions(posts: DataFrame) -> DataFrame:
+    """The versions of listings whose posts one task can put in order."""
+    listing = Window.partitionBy("listing_code")
+    by_time = listing.orderBy("append_ts", *MESSAGE_ID)
+    offer = F.struct("neighborhood", "price")
+    posts = posts.select("listing_code", "append_ts", *MESSAGE_ID, "neighborhood", "price").withColumns(
+        {"_row": F.row_number().over(by_time), "_previous": F.lag(offer).over(by_time), "_total": F.count(F.lit(1)).over(listing)}
+    )
+    starts = posts.where(~offer.eqNullSafe(F.col("_previous")))
+    return starts.select(
+        "listing_code",
+        F.row_number().over(by_time).cast("bigint").alias("version"),
+        "neighborhood",
+        "price",
+        (F.coalesce(F.lead("_row").over(by_time), F.col("_total") + 1) - F.col("_row")).alias("n_posts"),
+        F.col("append_ts").alias("valid_from"),
+        F.lead("append_ts").over(by_time).alias("valid_to"),
+    )
+
+
+def _versions_by_hour(valid: DataFrame) -> DataFrame:
+    """The versions of any listings; windows span one listing's hour, or one row per hour of a listing."""
     segment = ["listing_code", "_hour"]
-    posts = valid.where("listing_code <> ''").select(
+    posts = valid.select(
         "listing_code",
         utc_hour("append_ts").alias("_hour"),
         F.struct("append_ts", *MESSAGE_ID).alias("_at"),

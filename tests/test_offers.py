@@ -47,7 +47,8 @@ def test_amounts(spark):
     assert {r.t: r.v for r in df.select("t", offers.parse_amount("t").alias("v")).collect()} == want
 
 
-def test_history_matches_a_plain_walk(spark):
+@pytest.mark.parametrize("many", [50, offers.MANY_POSTS])
+def test_history_matches_a_plain_walk(spark, many):
     draw = random.Random(3)
     rows = [
         (draw.choice(["A", "A", "A", "B", ""]), draw.choice(["N1", "N1", "n1"]), draw.choice([1.0, 1.0, 2.0, float("nan")]), draw.randrange(6) / 2)
@@ -65,7 +66,7 @@ def test_history_matches_a_plain_walk(spark):
         ends = [r[2] for r in runs[1:]] + [None]
         want += [(code, i + 1, *offer, n, h, end) for i, ((offer, n, h), end) in enumerate(zip(runs, ends))]
     hours = {k: (F.unix_seconds(k) - int(START.timestamp())) / 3600 for k in ("valid_from", "valid_to")}
-    got = offers.price_versions(made_up(spark, rows)).withColumns(hours).collect()
+    got = offers.price_versions(made_up(spark, rows), many).withColumns(hours).collect()
     assert sorted((r[0], r[1], r[2], str(r[3]), *r[4:]) for r in got) == want
 
 
