@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 DECAY = 0.2  # c: the share of the old score forgotten at each new bucket
 
-BLOCK = 1024  # buckets that a block of time has room for
+BLOCK = 512  # buckets that a block of time has room for; 0.8^512 is far above the least double
 
 INF = float("inf")
 NAN_SEEN, HIGH_SEEN, LOW_SEEN = 1, 2, 4  # special means, as bits
@@ -39,17 +39,28 @@ def bucket_means(df: DataFrame, key: str, bucket: Column, value: str, bucket_nam
     )
 
 
+def _split(mean: str | Column) -> dict[str, Column]:
+    """The finite part of a mean or score, and the special one as a bit."""
+    m = F.col(mean) if isinstance(mean, str) else mean
+    special = F.when(F.isnan(m), NAN_SEEN).when(m == INF, HIGH_SEEN).when(m == -INF, LOW_SEEN).otherwise(0)
+    return {"_special": special, "_sum": F.when(special == 0, m).otherwise(0.0)}
+
+
 def _in_blocks(means: DataFrame, bucket: str, mean: str, seconds: int) -> DataFrame:
     """Add each bucket's block of time, its finite mean and the special one as a bit."""
-    m = F.col(mean)
-    special = F.when(F.isnan(m), NAN_SEEN).when(m == INF, HIGH_SEEN).when(m == -INF, LOW_SEEN).otherwise(0)
     span = BLOCK * seconds * 1_000_000
-    return means.withColumns(
-        {
-            "_block": F.floor(F.unix_micros(F.col(bucket).cast("timestamp")) / span),
-            "_special": special,
-            "_sum": F.when(special == 0, m).otherwise(0.0),
-        }
+    return means.withColumns({"_block": F.floor(F.unix_micros(F.col(bucket).cast("timestamp")) / span), **_split(mean)})
+
+
+def _block_scores(rows: DataFrame, key: str, bucket: str, r: Column) -> DataFrame:
+    """Score of each block by itself, with its number of buckets."""
+    newest_first = Window.partitionBy(key, "_block").orderBy(F.col(bucket).desc())
+    aged = rows.withColumn("_age", F.row_number().over(newest_first) - 1)
+    return aged.groupBy(key, "_block").agg(
+        F.sum(F.col("_sum") * F.pow(r, F.col("_age"))).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_or("_special").alias("_special"),
+        F.max(bucket).alias("_last"),
     )
 
 
@@ -73,14 +84,7 @@ def final_scores(
     the number of later buckets; terms old enough to underflow add exactly zero.
     """
     r = F.lit(1.0 - decay)
-    newest_first = Window.partitionBy(key, "_block").orderBy(F.col(bucket).desc())
-    aged = _in_blocks(means, bucket, mean, seconds).withColumn("_age", F.row_number().over(newest_first) - 1)
-    blocks = aged.groupBy(key, "_block").agg(
-        F.sum(F.col("_sum") * F.pow(r, F.col("_age"))).alias("_sum"),
-        F.count(F.lit(1)).alias("_n"),
-        F.bit_or("_special").alias("_special"),
-        F.max(bucket).alias("_last"),
-    )
+    blocks = _block_scores(_in_blocks(means, bucket, mean, seconds), key, bucket, r)
     later = Window.partitionBy(key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_later", F.coalesce(F.sum("_n").over(later), F.lit(0)))
     return blocks.groupBy(key).agg(
@@ -108,29 +112,39 @@ def running_scores(
     mean: str = "mean",
     decay: float = DECAY,
     seconds: int = 2,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """Every (key, bucket) row of ``means`` with ``score`` after that bucket.
+    """Every (key, bucket) row of ``means`` with ``score`` after that bucket, ``score_before`` it and ``n``, the buckets so far.
 
-    ``seconds`` is the least distance of two buckets. Scores are accumulated within
-    blocks of time, then over the blocks of a key, and what a block starts from is
-    added to its rows.
+    ``seconds`` is the least distance of two buckets. ``known`` (key, score, n) holds
+    what keys go on from. Each block of time is first reduced to its own score;
+    these add up to what every block starts from, which joins its rows as the first.
+    ``means`` is read twice.
     """
-    rows = _in_blocks(means, bucket, mean, seconds).withColumn("_factor", F.lit(1.0 - decay))
-    rows = _accumulated(rows, [key, "_block"], bucket, BLOCK)
-    last = F.max_by(F.struct("_factor", "_sum", "_special"), bucket)
-    blocks = rows.groupBy(key, "_block").agg(last.alias("_l")).select(key, "_block", "_l.*")
+    r = F.lit(1.0 - decay)
+    rows = _in_blocks(means, bucket, mean, seconds)
+    blocks = _block_scores(rows, key, bucket, r).drop("_last")
+    if known is not None:
+        earliest = F.lit(-(2**63)).cast("bigint").alias("_block")
+        blocks = blocks.unionByName(known.select(key, earliest, F.col("n").alias("_n"), *[c.alias(k) for k, c in _split("score").items()]))
+    blocks = blocks.withColumn("_factor", F.pow(r, F.col("_n")))
     blocks = _accumulated(blocks, [key], "_block", math.ceil(1500 / -math.log(1.0 - decay)))  # the largest double is damped to 0 by then
-    following = Window.partitionBy(key).orderBy("_block")
-    starts = blocks.select(
-        F.col(key).alias("_key"),
-        F.lead("_block").over(following).alias("_next"),
-        F.col("_sum").alias("_start"),
-        F.col("_special").alias("_start_special"),
-    )
-    rows = rows.join(starts, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_block") == F.col("_next")), "left")
-    finite = F.col("_sum") + F.col("_factor") * F.coalesce("_start", F.lit(0.0))
-    score = _resolve(finite, F.col("_special").bitwiseOR(F.coalesce("_start_special", F.lit(0))))
-    return rows.select(*means.columns, score.alias("score"))
+    by_block = Window.partitionBy(key).orderBy("_block")
+    so_far = by_block.rowsBetween(Window.unboundedPreceding, 0)
+    start = _resolve(F.col("_sum"), F.col("_special")).alias(mean)
+    starts = blocks.select(key, F.lead("_block").over(by_block).alias("_block"), start, F.sum("_n").over(so_far).alias("_n"))
+    rows = rows.drop("_sum", "_special").withColumn("_n", F.lit(None).cast("bigint")).unionByName(starts.where("_block is not null"), allowMissingColumns=True)
+    within = Window.partitionBy(key, "_block").orderBy(F.col("_n").isNull(), bucket)  # the start first
+    until = within.rowsBetween(Window.unboundedPreceding, 0)
+    # Later rows weigh more, so a running sum over a row's own weight is its score. One more
+    # step of the recurrence from the row before gives the figures that it gives.
+    rows = rows.withColumn("_row", F.row_number().over(within)).withColumn("_weight", F.pow(r, BLOCK + 1 - F.col("_row"))).withColumns(_split(mean))
+    running = F.sum(F.col("_sum") * F.col("_weight")).over(until) / F.col("_weight")
+    rows = rows.withColumn("_running", F.when(F.col("_row") == 1, F.col("_sum")).otherwise(running))
+    finite = F.col("_sum") + r * F.coalesce(F.lag("_running").over(within), F.lit(0.0))
+    rows = rows.withColumns({"score": _resolve(finite, F.bit_or("_special").over(until)), "n": F.sum(F.coalesce("_n", F.lit(1))).over(until)})
+    rows = rows.withColumn("score_before", F.lag("score").over(within))
+    return rows.where("_n is null").select(*means.columns, "score", "score_before", "n")
 
 
 def daily_snapshots(updates: DataFrame, key: str, bucket: str, day: Column, score: str = "score") -> DataFrame:

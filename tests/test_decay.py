@@ -100,3 +100,13 @@ def test_a_huge_price_overflows_no_later_score(spark):
     got = {r.bucket: r.score for r in decay.running_scores(df, "key", seconds=1).collect()}
     assert all(_same(got[i], s) for i, s in enumerate(expected)) and len(got) == len(means)
     assert _same(decay.final_scores(df, "key", seconds=1).first().score, expected[-1])
+
+
+def test_scores_go_on_from_known_ones(spark):
+    schema = "key string, bucket bigint, mean double"
+    means = spark.createDataFrame([("a", 5, 20.0), ("a", 5000, 30.0), ("b", 1, 7.0)], schema)
+    known = spark.createDataFrame([("a", 10.0, 4)], "key string, score double, n bigint")
+    got = {(r.key, r.bucket): (r.score, r.score_before, r.n) for r in decay.running_scores(means, "key", known=known).collect()}
+    assert got[("a", 5)] == (pytest.approx(28.0), pytest.approx(10.0), 5)
+    assert got[("a", 5000)] == (pytest.approx(52.4), pytest.approx(28.0), 6)
+    assert got[("b", 1)] == (7.0, None, 1)
