@@ -62,6 +62,12 @@ def test_filters_on_decoded_fields_do_not_decode_again(spark, small_dir, job):
     assert messages_read and messages_read == plan.count("Generate inline")
 
 
+def test_price_drift_moves_no_times(spark, small_dir):
+    plan = _plan(training.price_drift_vs_training(spark, small_dir))
+    assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string>" in plan
+    assert "event_ts" not in plan and "append_ts" not in plan
+
+
 def test_pruning_uses_group_limits(spark, small_dir):
     df = frequent.hourly_heavy_hitters(spark, small_dir)
     df.collect()
