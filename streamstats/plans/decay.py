@@ -17,8 +17,12 @@ from streamstats.sources.tables import read_messages, read_table
 BATCH_SECONDS = 2
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return records.valid_messages(read_messages(spark, folder))
+ARRIVALS = ["neighborhood", "price", "append_ts"]
+PRODUCED = ["neighborhood", "price", "event_ts"]
+
+
+def _valid(spark: SparkSession, folder: str, columns: list[str] = ARRIVALS) -> DataFrame:
+    return records.valid_messages(read_messages(spark, folder), columns)
 
 
 def _batch_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +154,7 @@ def arrival_decayed_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time_decayed_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Final decayed score over 2-second buckets of producer time."""
-    valid = _valid(spark, folder).where(F.col("event_ts").isNotNull())
+    valid = _valid(spark, folder, PRODUCED).where(F.col("event_ts").isNotNull())
     means = decay.bucket_means(valid, "neighborhood", bucket_start("event_ts", BATCH_SECONDS), "price")
     return decay.final_scores(means, "neighborhood").select(
         "neighborhood",
@@ -162,7 +166,7 @@ def event_time_decayed_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_decayed_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Final decayed score over UTC days of producer time."""
-    valid = _valid(spark, folder).where(F.col("event_ts").isNotNull())
+    valid = _valid(spark, folder, PRODUCED).where(F.col("event_ts").isNotNull())
     means = decay.bucket_means(valid, "neighborhood", utc_day("event_ts"), "price")
     return decay.final_scores(means, "neighborhood").select(
         "neighborhood",

@@ -68,6 +68,12 @@ def test_price_drift_moves_no_times(spark, small_dir):
     assert "event_ts" not in plan and "append_ts" not in plan
 
 
+def test_district_prices_move_arrival_times_only(spark, small_dir):
+    plan = _plan(decay.district_daily_prices(spark, small_dir))
+    assert "value:string,append_ts:timestamp>" in plan
+    assert "event_ts" not in plan
+
+
 def test_pruning_uses_group_limits(spark, small_dir):
     df = frequent.hourly_heavy_hitters(spark, small_dir)
     df.collect()
