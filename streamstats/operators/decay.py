@@ -23,6 +23,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamstats.sources.workspace import checkpoint_root
+
 DECAY = 0.2  # c: the share of the old score forgotten at each new bucket
 
 BLOCK = 512  # buckets that a block of time has room for; 0.8^512 is far above the least double
@@ -46,10 +48,20 @@ def _split(mean: str | Column) -> dict[str, Column]:
     return {"_special": special, "_sum": F.when(special == 0, m).otherwise(0.0)}
 
 
+def _block(bucket: str, seconds: int) -> Column:
+    """The block of time that a bucket lies in."""
+    return F.floor(F.unix_micros(F.col(bucket).cast("timestamp")) / (BLOCK * seconds * 1_000_000))
+
+
+def means_in_blocks(df: DataFrame, key: str, bucket: str, value: str, mean: str = "mean", seconds: int = 2) -> DataFrame:
+    """Mean ``value`` per (key, bucket), with each block of time in one task, as ``running_scores`` needs them."""
+    dealt = df.select(key, _block(bucket, seconds).alias("_block"), bucket, value).repartition(key, "_block")
+    return dealt.groupBy(key, "_block", bucket).agg(F.avg(value).alias(mean))
+
+
 def _in_blocks(means: DataFrame, bucket: str, mean: str, seconds: int) -> DataFrame:
     """Add each bucket's block of time, its finite mean and the special one as a bit."""
-    span = BLOCK * seconds * 1_000_000
-    return means.withColumns({"_block": F.floor(F.unix_micros(F.col(bucket).cast("timestamp")) / span), **_split(mean)})
+    return means.withColumns({"_block": _block(bucket, seconds), **_split(mean)} if "_block" not in means.columns else _split(mean))
 
 
 def _block_scores(rows: DataFrame, key: str, bucket: str, r: Column) -> DataFrame:
@@ -118,9 +130,10 @@ def running_scores(
 
     ``seconds`` is the least distance of two buckets. ``known`` (key, score, n) holds
     what keys go on from. Each block of time is first reduced to its own score;
-    these add up to what every block starts from, which joins its rows as the first.
-    ``means`` is read twice.
+    these add up to what every block starts from, which is then added to its rows.
+    Keys must not be null. ``means`` is read twice, the first time at once.
     """
+    checkpoint_root(means.sparkSession)
     r = F.lit(1.0 - decay)
     rows = _in_blocks(means, bucket, mean, seconds)
     blocks = _block_scores(rows, key, bucket, r).drop("_last")
@@ -131,20 +144,26 @@ def running_scores(
     blocks = _accumulated(blocks, [key], "_block", math.ceil(1500 / -math.log(1.0 - decay)))  # the largest double is damped to 0 by then
     by_block = Window.partitionBy(key).orderBy("_block")
     so_far = by_block.rowsBetween(Window.unboundedPreceding, 0)
-    start = _resolve(F.col("_sum"), F.col("_special")).alias(mean)
-    starts = blocks.select(key, F.lead("_block").over(by_block).alias("_block"), start, F.sum("_n").over(so_far).alias("_n"))
-    rows = rows.drop("_sum", "_special").withColumn("_n", F.lit(None).cast("bigint")).unionByName(starts.where("_block is not null"), allowMissingColumns=True)
-    within = Window.partitionBy(key, "_block").orderBy(F.col("_n").isNull(), bucket)  # the start first
+    starts = blocks.select(key, F.lead("_block").over(by_block).alias("_block"), F.col("_sum").alias("_start"), F.col("_special").alias("_start_special"), F.sum("_n").over(so_far).alias("_start_n"))
+    starts = starts.where("_block is not null").checkpoint()
+    within = Window.partitionBy(key, "_block").orderBy(bucket)
     until = within.rowsBetween(Window.unboundedPreceding, 0)
-    # Later rows weigh more, so a running sum over a row's own weight is its score. One more
-    # step of the recurrence from the row before gives the figures that it gives.
-    rows = rows.withColumn("_row", F.row_number().over(within)).withColumn("_weight", F.pow(r, BLOCK + 1 - F.col("_row"))).withColumns(_split(mean))
+    # Later rows weigh more, so a running sum over a row's own weight is the score of its block so far.
+    rows = rows.withColumn("_row", F.row_number().over(within)).withColumn("_weight", F.pow(r, BLOCK - F.col("_row")))
     running = F.sum(F.col("_sum") * F.col("_weight")).over(until) / F.col("_weight")
-    rows = rows.withColumn("_running", F.when(F.col("_row") == 1, F.col("_sum")).otherwise(running))
-    finite = F.col("_sum") + r * F.coalesce(F.lag("_running").over(within), F.lit(0.0))
-    rows = rows.withColumns({"score": _resolve(finite, F.bit_or("_special").over(until)), "n": F.sum(F.coalesce("_n", F.lit(1))).over(until)})
-    rows = rows.withColumn("score_before", F.lag("score").over(within))
-    return rows.where("_n is null").select(*means.columns, "score", "score_before", "n")
+    rows = rows.withColumns({"_running": F.when(F.col("_row") == 1, F.col("_sum")).otherwise(running), "_seen": F.bit_or("_special").over(until)})
+    rows = rows.withColumns({c: F.coalesce(F.lag(f).over(within), F.lit(0)) for c, f in {"_before": "_running", "_seen_before": "_seen"}.items()})
+    rows = rows.join(starts, [key, "_block"], "left")
+    # One step of the recurrence from the row before gives the figures that it gives.
+    before = F.col("_before") + F.coalesce("_start", F.lit(0.0)) * F.pow(r, F.col("_row") - 1)
+    special = F.coalesce("_start_special", F.lit(0))
+    n = F.coalesce("_start_n", F.lit(0)) + F.col("_row")
+    return rows.select(
+        *[c for c in means.columns if c != "_block"],
+        _resolve(F.col("_sum") + r * before, F.col("_seen").bitwiseOR(special)).alias("score"),
+        F.when(n > 1, _resolve(before, F.col("_seen_before").bitwiseOR(special))).alias("score_before"),
+        n.alias("n"),
+    )
 
 
 def daily_snapshots(updates: DataFrame, key: str, bucket: str, day: Column, score: str = "score") -> DataFrame:

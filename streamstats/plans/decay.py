@@ -13,6 +13,7 @@ from streamstats.functions.time import bucket_start, utc_day, utc_hour
 from streamstats.operators import decay, records
 from streamstats.plans.messages import DECODED_MESSAGES_CTE
 from streamstats.sources.tables import read_messages, read_table
+from streamstats.sources.workspace import run_folder
 
 BATCH_SECONDS = 2
 
@@ -31,6 +32,13 @@ def _batch_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _running_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores after every arrival batch; the means are written first, as they are read twice."""
+    out = run_folder(spark, "batch-means")
+    _batch_means(spark, folder).write.parquet(out)
+    return decay.running_scores(spark.read.parquet(out), "neighborhood")
+
+
 def _bucket_sql(col: str, seconds: int) -> str:
     us = seconds * 1_000_000
     return f"timezone('UTC', make_timestamp(epoch_us({col}) // {us} * {us}))"
@@ -178,7 +186,7 @@ def daily_decayed_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def decayed_score_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Score after every (neighborhood, non-empty arrival batch)."""
-    return decay.running_scores(_batch_means(spark, folder), "neighborhood").select(
+    return _running_scores(spark, folder).select(
         F.col("bucket").alias("batch_start"),
         "neighborhood",
         F.col("mean").alias("batch_mean"),
@@ -188,7 +196,7 @@ def decayed_score_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def decayed_snapshot_daily(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-day scores of every neighborhood seen so far; idle ones unchanged."""
-    updates = decay.running_scores(_batch_means(spark, folder), "neighborhood")
+    updates = _running_scores(spark, folder)
     return decay.daily_snapshots(updates, "neighborhood", "bucket", utc_day("bucket"))
 
 
