@@ -31,6 +31,7 @@ BLOCK = 512  # buckets that a block of time has room for; 0.8^512 is far above t
 
 INF = float("inf")
 NAN_SEEN, HIGH_SEEN, LOW_SEEN = 1, 2, 4  # special means, as bits
+IN_BLOCK = ["_block", "_row", "_before", "_seen", "_is_last"]  # what scores_in_blocks adds
 
 
 def bucket_means(df: DataFrame, key: str, bucket: Column, value: str, bucket_name: str = "bucket") -> DataFrame:
@@ -64,6 +65,32 @@ def _in_blocks(means: DataFrame, bucket: str, mean: str, seconds: int) -> DataFr
     return means.withColumns({"_block": _block(bucket, seconds), **_split(mean)} if "_block" not in means.columns else _split(mean))
 
 
+def scores_in_blocks(
+    means: DataFrame, key: str, bucket: str = "bucket", mean: str = "mean", decay: float = DECAY, seconds: int = 2
+) -> DataFrame:
+    """``means`` with the score before each bucket that its block of time gives by itself, as ``running_scores`` needs it.
+
+    This puts the rows in order. Kept or stored, they need not be put in order again.
+    """
+    r = F.lit(1.0 - decay)
+    rows = means if "_block" in means.columns else means.withColumn("_block", _block(bucket, seconds))
+    rows = rows.withColumns(_split(mean))
+    within = Window.partitionBy(key, "_block").orderBy(bucket)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    weight = lambda row: F.pow(r, BLOCK - row)
+    rows = rows.withColumn("_row", F.row_number().over(within)).withColumn("_weighted", F.col("_sum") * weight(F.col("_row")))
+    # Later rows weigh more, so a running sum over the weight of its last row is the block's score there.
+    before = F.sum("_weighted").over(earlier) / weight(F.col("_row") - 1)
+    return rows.select(
+        *[c for c in means.columns if c != "_block"],
+        "_block",
+        "_row",
+        F.when(F.col("_row") > 2, before).otherwise(F.lag("_sum", 1, 0.0).over(within)).alias("_before"),
+        F.coalesce(F.bit_or("_special").over(earlier), F.lit(0)).alias("_seen"),
+        F.lead("_row").over(within).isNull().alias("_is_last"),
+    )
+
+
 def _block_scores(rows: DataFrame, key: str, bucket: str, r: Column) -> DataFrame:
     """Score of each block by itself, with its number of buckets."""
     newest_first = Window.partitionBy(key, "_block").orderBy(F.col(bucket).desc())
@@ -131,12 +158,16 @@ def running_scores(
     ``seconds`` is the least distance of two buckets. ``known`` (key, score, n) holds
     what keys go on from. Each block of time is first reduced to its own score;
     these add up to what every block starts from, which is then added to its rows.
-    Keys must not be null. ``means`` is read twice, the first time at once.
+    Keys must not be null. ``means`` is read twice, the first time at once: callers
+    keep or store the rows of ``scores_in_blocks`` and pass these. ``ends_block`` marks
+    the last row of each block, so a key's last row is among few.
     """
     checkpoint_root(means.sparkSession)
     r = F.lit(1.0 - decay)
-    rows = _in_blocks(means, bucket, mean, seconds)
-    blocks = _block_scores(rows, key, bucket, r).drop("_last")
+    rows = means if "_before" in means.columns else scores_in_blocks(means, key, bucket, mean, decay, seconds)
+    rows = rows.withColumns(_split(mean))
+    seen = F.col("_seen").bitwiseOR(F.col("_special"))
+    blocks = rows.where("_is_last").select(key, "_block", F.col("_row").cast("bigint").alias("_n"), (F.col("_sum") + r * F.col("_before")).alias("_sum"), seen.alias("_special"))
     if known is not None:
         earliest = F.lit(-(2**63)).cast("bigint").alias("_block")
         blocks = blocks.unionByName(known.select(key, earliest, F.col("n").alias("_n"), *[c.alias(k) for k, c in _split("score").items()]))
@@ -146,23 +177,17 @@ def running_scores(
     so_far = by_block.rowsBetween(Window.unboundedPreceding, 0)
     starts = blocks.select(key, F.lead("_block").over(by_block).alias("_block"), F.col("_sum").alias("_start"), F.col("_special").alias("_start_special"), F.sum("_n").over(so_far).alias("_start_n"))
     starts = starts.where("_block is not null").checkpoint()
-    within = Window.partitionBy(key, "_block").orderBy(bucket)
-    until = within.rowsBetween(Window.unboundedPreceding, 0)
-    # Later rows weigh more, so a running sum over a row's own weight is the score of its block so far.
-    rows = rows.withColumn("_row", F.row_number().over(within)).withColumn("_weight", F.pow(r, BLOCK - F.col("_row")))
-    running = F.sum(F.col("_sum") * F.col("_weight")).over(until) / F.col("_weight")
-    rows = rows.withColumns({"_running": F.when(F.col("_row") == 1, F.col("_sum")).otherwise(running), "_seen": F.bit_or("_special").over(until)})
-    rows = rows.withColumns({c: F.coalesce(F.lag(f).over(within), F.lit(0)) for c, f in {"_before": "_running", "_seen_before": "_seen"}.items()})
     rows = rows.join(starts, [key, "_block"], "left")
     # One step of the recurrence from the row before gives the figures that it gives.
     before = F.col("_before") + F.coalesce("_start", F.lit(0.0)) * F.pow(r, F.col("_row") - 1)
     special = F.coalesce("_start_special", F.lit(0))
     n = F.coalesce("_start_n", F.lit(0)) + F.col("_row")
     return rows.select(
-        *[c for c in means.columns if c != "_block"],
-        _resolve(F.col("_sum") + r * before, F.col("_seen").bitwiseOR(special)).alias("score"),
-        F.when(n > 1, _resolve(before, F.col("_seen_before").bitwiseOR(special))).alias("score_before"),
+        *[c for c in means.columns if c not in IN_BLOCK],
+        _resolve(F.col("_sum") + r * before, seen.bitwiseOR(special)).alias("score"),
+        F.when(n > 1, _resolve(before, F.col("_seen").bitwiseOR(special))).alias("score_before"),
         n.alias("n"),
+        F.col("_is_last").alias("ends_block"),
     )
 
 

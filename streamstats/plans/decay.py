@@ -33,9 +33,11 @@ def _batch_means(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _running_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores after every arrival batch; the means are written first, as they are read twice."""
+    """Scores after every arrival batch; the means are put in order and written first, as they are read twice."""
     out = run_folder(spark, "batch-means")
-    _batch_means(spark, folder).write.parquet(out)
+    offers = _valid(spark, folder).withColumn("bucket", bucket_start("append_ts", BATCH_SECONDS))
+    means = decay.means_in_blocks(offers, "neighborhood", "bucket", "price", seconds=BATCH_SECONDS)
+    decay.scores_in_blocks(means, "neighborhood", seconds=BATCH_SECONDS).write.parquet(out)
     return decay.running_scores(spark.read.parquet(out), "neighborhood")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
@@ -110,3 +111,13 @@ def test_scores_go_on_from_known_ones(spark):
     assert got[("a", 5)] == (pytest.approx(28.0), pytest.approx(10.0), 5)
     assert got[("a", 5000)] == (pytest.approx(52.4), pytest.approx(28.0), 6)
     assert got[("b", 1)] == (7.0, None, 1)
+
+
+def test_stored_block_scores_are_not_put_in_order_again(spark, scratch_dir):
+    means = [float(i % 7) for i in range(1500)]
+    df = spark.createDataFrame([("k", i, m) for i, m in enumerate(means)], "key string, bucket bigint, mean double")
+    path = os.path.join(scratch_dir, "blocks")
+    decay.scores_in_blocks(df, "key", seconds=1).write.parquet(path)
+    scores = decay.running_scores(spark.read.parquet(path), "key", seconds=1)
+    assert "Window" not in scores._jdf.queryExecution().optimizedPlan().toString()
+    assert all(_same(r.score, s) for r, s in zip(scores.orderBy("bucket").collect(), _fold(means), strict=True))
