@@ -90,6 +90,21 @@ def lists_of_counts(
     )
 
 
+def lists_of_dealt_counts(
+    counts: DataFrame, group: str, item: str, k: int, total: str = "n_records", items: str = "items"
+) -> DataFrame:
+    """``lists_of_counts`` for small groups whose counts are dealt by ``group`` already: in one pass, moving nothing."""
+    ranked = counts.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy(F.col("n").desc())))
+    top = F.when(F.col("_rank") <= k, F.struct(F.col(item).alias("item"), "n"))
+    found = ranked.groupBy(group).agg(
+        F.sum("n").cast("long").alias(total),
+        F.coalesce(F.max(F.when(F.col("_rank") == k + 1, F.col("n"))), F.lit(0)).alias("_cut"),
+        F.array_sort(F.collect_list(top)).alias("_top"),
+    )
+    above = F.filter("_top", lambda entry: entry["n"] > F.col("_cut"))
+    return found.select(group, total, F.transform(above, lambda entry: entry["item"]).alias(items))
+
+
 def top_items(df: DataFrame, group: Cols, item: str, n: int) -> DataFrame:
     """Exact top ``n`` items per group by count, ties by item; with rank and share."""
     counts = count_items(df, group, item)

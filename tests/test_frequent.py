@@ -146,3 +146,12 @@ def test_document_word_summaries_keep_the_bound(spark, medium_dir):
         per_lang[r.lang] = per_lang.get(r.lang, 0) + 1
     assert all(n <= 1000 for n in per_lang.values())
     _check_bound(rows, exact, totals, 1000, "lang", "word", "n_words")
+
+
+def test_counts_dealt_by_group_are_listed_without_moving(spark):
+    rows = [(1, "a", 5), (1, "b", 3), (1, "c", 3), (1, "d", 1), (2, "a", 2), (2, "b", 2), (2, "c", 2), (3, "b", 1), (3, "a", 1)]
+    counts = spark.createDataFrame(rows, "g int, item string, n bigint").repartition(3, "g")
+    found = frequent.lists_of_dealt_counts(counts, "g", "item", 2)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r.g: (r.n_records, r["items"]) for r in found.collect()} == {1: (12, ["a"]), 2: (6, []), 3: (2, ["a", "b"])}
+    assert sorted(found.collect()) == sorted(frequent.lists_of_counts(counts, ["g"], "item", 2).collect())
